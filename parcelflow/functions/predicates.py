@@ -1,0 +1,5 @@
+"""The two data predicates the reports rely on, re-exported for callers."""
+
+from parcelflow.functions.events import count_where, is_late, is_on_time
+
+__all__ = ["is_on_time", "is_late", "count_where"]
