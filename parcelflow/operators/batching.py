@@ -49,11 +49,11 @@ def exploded_rows(batch_log: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> in
 def assign_batches(messages: DataFrame, batch_log: DataFrame,
                    width: int = DEFAULT_BUCKET_WIDTH,
                    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                   keep_bucket: bool = False) -> DataFrame:
+                   keep_bucket: bool = False, how: str = "inner") -> DataFrame:
     """Messages inside a logged batch, with ``batch_id`` and ``batch_ts``.
 
     Messages outside every range (appended after the stream stopped) are
-    left out.  Ranges of one partition do not overlap, so a message gets at
+    left out, or kept with null batch columns when ``how="left"``.  Ranges of one partition do not overlap, so a message gets at
     most one batch.
     """
     ranges = batch_ranges(batch_log, width)
@@ -63,6 +63,6 @@ def assign_batches(messages: DataFrame, batch_log: DataFrame,
     cond = ((msgs["topic"] == ranges["topic"]) & (msgs["partition"] == ranges["partition"])
             & (msgs["bucket"] == ranges["bucket"])
             & (msgs["offset"] >= ranges["start_offset"]) & (msgs["offset"] < ranges["end_offset"]))
-    out = msgs.join(ranges, cond, "inner").select(
+    out = msgs.join(ranges, cond, how).select(
         msgs["*"], ranges["batch_id"], ranges["batch_ts"])
     return out if keep_bucket else out.drop("bucket")

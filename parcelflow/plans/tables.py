@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.operators import analytics, decode, records, reports, summaries
+from parcelflow.operators import analytics, decode, records, reports, risk_model, summaries
 from parcelflow.operators.contract import refused_rows
+from parcelflow.session import new_work_dir
 from parcelflow.sources.tables import read_batch_log, read_messages
 
 
@@ -204,3 +205,13 @@ def top_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches that write any output: those whose ranges hold a message."""
     return batched_messages(spark, data_dir).select("batch_id").distinct()
+
+
+def late_delivery_risk_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on earlier batches, store the model, score the held-out later batches."""
+    model_path = model_path or new_work_dir(spark, "risk-model")
+    events = batched_events(spark, data_dir)
+    log = read_batch_log(spark, data_dir)
+    risk_model.train(events, log, model_path)
+    test = events.join(risk_model.held_out(events, log), ["partition", "offset"], "left_semi")
+    return risk_model.score(test, model_path)

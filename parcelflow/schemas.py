@@ -72,18 +72,17 @@ BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType(), True),
 ])
 
-# Columns of the order-item export that feed an event, in export order.
+# Columns of the order-item export, in the order the export delivers them.
 ORDER_ITEM_COLUMNS: list[str] = [
-    "order_item_id", "order_id", "order_customer_id", "customer_id", "type",
-    "days_for_shipping_real", "days_for_shipment_scheduled", "delivery_status",
-    "late_delivery_risk", "category_id", "category_name", "department_name",
-    "product_card_id", "product_name", "product_price", "customer_fname",
-    "customer_lname", "customer_segment", "customer_city", "customer_state",
-    "customer_country", "customer_zipcode", "order_city", "order_state",
-    "order_country", "order_region", "market", "order_date", "shipping_date",
-    "order_item_quantity", "sales", "order_item_product_price", "order_item_discount",
-    "order_item_discount_rate", "order_item_total", "order_item_profit_ratio",
-    "benefit_per_order", "sales_per_customer", "order_status", "shipping_mode",
+    "order_item_id", "type", "days_for_shipping_real", "days_for_shipment_scheduled",
+    "benefit_per_order", "sales_per_customer", "delivery_status", "late_delivery_risk",
+    "category_id", "category_name", "customer_city", "customer_country", "customer_fname",
+    "customer_id", "customer_lname", "customer_segment", "customer_state", "customer_zipcode",
+    "department_name", "market", "order_city", "order_country", "order_customer_id",
+    "order_date", "order_id", "order_item_discount", "order_item_discount_rate",
+    "order_item_product_price", "order_item_profit_ratio", "order_item_quantity", "sales",
+    "order_item_total", "order_region", "order_state", "order_status", "product_card_id",
+    "product_name", "product_price", "shipping_date", "shipping_mode",
 ]
 
 ORDER_ITEM_SCHEMA = T.StructType(
