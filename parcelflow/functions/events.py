@@ -24,11 +24,15 @@ def parsed_event(value_text: Column) -> Column:
     return F.from_json(value_text, EVENT_SCHEMA)
 
 
-def event_columns(parsed: Column) -> list[Column]:
-    """The 27 typed event columns of a parsed struct, with NaN numbers as null."""
+def event_columns(parsed: Column | None = None) -> list[Column]:
+    """The 27 typed event columns, with NaN numbers as null.
+
+    Taken from a parsed struct, or from same-named columns when ``parsed``
+    is None (a struct already unpacked).
+    """
     cols = []
     for name in EVENT_FIELD_NAMES:
-        c = parsed.getField(name)
+        c = F.col(name) if parsed is None else parsed.getField(name)
         if name in DOUBLE_EVENT_FIELDS:
             c = F.nanvl(c, F.lit(None).cast("double"))
         cols.append(c.alias(name))

@@ -37,22 +37,29 @@ def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFra
 
     Values that are null, empty, not JSON or not an object give 27 null
     fields.  ``keep`` names extra input columns carried through (batch ids).
+
+    The JSON value is parsed exactly once per message.  The parsed struct
+    is unpacked by ``inline`` over a one-element array: a ``Generate``
+    node, which predicates on its output cannot be pushed beneath.
+    Without it the optimizer pushes filters on event fields below the
+    de-duplication and rewrites the single parse into one pruned parse per
+    referenced field, i.e. thirty parses of every message.
     """
     keep = keep or []
-    parsed = messages.select(
+    base = messages.select(
         F.col("key").cast("string").alias("kafka_key"),
         F.col("value").cast("string").alias("raw_value"),
         "topic", "partition", "offset",
         F.col("timestamp").alias("kafka_timestamp"),
         *keep,
-        parsed_event(F.col("value").cast("string")).alias("_event"),
     )
     # A valid JSON value that is not an object (an array, a scalar, null)
     # must not yield fields.
-    event = F.when(F.col("raw_value").rlike(_OBJECT_START), F.col("_event"))
-    return parsed.select(
+    event = F.when(F.col("raw_value").rlike(_OBJECT_START), parsed_event(F.col("raw_value")))
+    unpacked = base.select("*", F.inline(F.array(event)))
+    return unpacked.select(
         "kafka_key", "raw_value", "topic", "partition", "offset", "kafka_timestamp", *keep,
-        *event_columns(event))
+        *event_columns())
 
 
 def usable(decoded: DataFrame) -> DataFrame:

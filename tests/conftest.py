@@ -12,7 +12,6 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         path = tempfile.mkdtemp(prefix="parcelflow-tests-", dir="/tmp")
         session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     yield session
 
 
