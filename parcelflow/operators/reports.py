@@ -209,27 +209,29 @@ def first_shipment_id(archive: DataFrame) -> DataFrame:
 
 
 def dashboard_kpis(events: DataFrame) -> DataFrame:
-    """Dashboard headline from the events: latest batch totals, shares, carriers."""
-    per_batch = (events.groupBy("batch_id", "batch_ts")
-                 .agg(F.count(F.lit(1)).alias("total"), count_where(is_on_time()).alias("delivered"),
-                      count_where(is_late()).alias("delayed")))
+    """Dashboard headline from the events: latest batch totals, shares, carriers.
+
+    One aggregate per (batch, mode) feeds both the per-batch totals and the
+    carrier count, so the events are decoded and shuffled once.
+    """
+    per_mode = (events.groupBy("batch_id", "batch_ts", "shipping_mode")
+                .agg(F.count(F.lit(1)).alias("total"), count_where(is_on_time()).alias("delivered"),
+                     count_where(is_late()).alias("delayed")))
+    per_batch = (per_mode.groupBy("batch_id", "batch_ts")
+                 .agg(*[F.sum(c).alias(c) for c in ("total", "delivered", "delayed")]))
     row = F.struct("total", "delivered", "delayed")
     latest = per_batch.agg(F.max_by(row, F.struct("batch_ts", "batch_id")).alias("r"))
-    modes = (events.where(F.col("shipping_mode").isNotNull()
-                          & (F.length("shipping_mode") <= 100))
-             .agg(F.count_distinct("shipping_mode").alias("active_carriers")))
+    modes = (per_mode.where(F.col("shipping_mode").isNotNull() & (F.length("shipping_mode") <= 100))
+             .agg(F.count_distinct("shipping_mode")).scalar())
 
     def pct(c):
         return F.coalesce(round_half_up(safe_pct(F.col(f"r.{c}"), F.col("r.total")), 1), F.lit(0.0))
-    # Both sides are single-row global aggregates; joining on a constant
-    # key places them side by side.
-    one = F.lit(1).alias("_one")
-    return latest.select("*", one).join(modes.select("*", one), "_one").select(
+    return latest.select(
         F.coalesce(F.col("r.total"), F.lit(0)).cast("bigint").alias("total_shipments"),
         F.coalesce(F.col("r.delivered"), F.lit(0)).cast("bigint").alias("delivered"),
         F.coalesce(F.col("r.delayed"), F.lit(0)).cast("bigint").alias("delayed"),
         pct("delivered").alias("delivered_pct"), pct("delayed").alias("delayed_pct"),
-        "active_carriers")
+        modes.alias("active_carriers"))
 
 
 def live_rollup(shipment_stats: DataFrame) -> DataFrame:

@@ -43,9 +43,9 @@ def pipeline() -> Pipeline:
     return Pipeline(stages=[*idx, enc, imp, vec, lr])
 
 
-def split_point(batch_log: DataFrame) -> DataFrame:
-    """One row: the first batch id held out for testing (floor of 0.8 x batches)."""
-    return batch_log.agg(F.floor(F.count_distinct("batch_id") * F.lit(TRAIN_SHARE)).alias("split"))
+def split_point(batch_log: DataFrame) -> F.Column:
+    """The first batch id held out for testing (floor of 0.8 x batches), as a scalar subquery."""
+    return batch_log.agg(F.floor(F.count_distinct("batch_id") * F.lit(TRAIN_SHARE))).scalar()
 
 
 def labelled(events: DataFrame) -> DataFrame:
@@ -53,9 +53,7 @@ def labelled(events: DataFrame) -> DataFrame:
 
 
 def _with_split(events: DataFrame, batch_log: DataFrame) -> DataFrame:
-    one = F.lit(1).alias("_one")
-    return (features(labelled(events)).select("*", one)
-            .join(F.broadcast(split_point(batch_log).select("*", one)), "_one").drop("_one"))
+    return features(labelled(events)).withColumn("split", split_point(batch_log))
 
 
 def train(events: DataFrame, batch_log: DataFrame, model_path: str) -> PipelineModel:

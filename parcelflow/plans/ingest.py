@@ -50,9 +50,8 @@ def run_ingest(spark: SparkSession, order_items: DataFrame, root: str) -> DataFr
     accepted = spark.read.parquet(f"{root}/events")
     rejected = spark.read.parquet(f"{root}/rejects")
     acc = accepted.agg(F.count(F.lit(1)).alias("accepted_rows"))
-    rej = rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))
-    one = F.lit(1).alias("_one")
-    (acc.select("*", one).join(rej.select("*", one), "_one")
+    rejected_rows = rejected.agg(F.count(F.lit(1))).scalar()
+    (acc.withColumn("rejected_rows", rejected_rows)
      .select((F.col("accepted_rows") + F.col("rejected_rows")).alias("total_rows"), "accepted_rows",
              "rejected_rows",
              F.coalesce(F.try_divide(F.col("accepted_rows") * 100.0,
