@@ -145,3 +145,28 @@ def top_products(events: DataFrame, k: int = 20) -> DataFrame:
     counts = (events.where(F.col("product_name").isNotNull())
               .groupBy("product_name").agg(F.count(F.lit(1)).alias("approx_count")))
     return counts.orderBy(F.col("approx_count").desc(), F.col("product_name").asc()).limit(k)
+
+
+def carrier_punctuality(events: DataFrame) -> DataFrame:
+    """Per carrier: late and punctual shares under names that say what they are.
+
+    ``late_rate`` is what the stored ``on_time_rate`` column holds;
+    ``not_late_rate`` is its complement and ``on_time_share`` the share of
+    items whose status is exactly 'Shipping on time'.
+    """
+    from_rules = events.where(F.col("shipping_mode").isNotNull() & (F.length("shipping_mode") <= 100))
+    return (from_rules.groupBy(F.col("shipping_mode").alias("carrier_name"))
+            .agg(F.count(F.lit(1)).alias("shipments"), count_where(is_late()).alias("late_items"),
+                 count_where(is_on_time()).alias("on_time_items"))
+            .select("carrier_name", "shipments",
+                    safe_pct(F.col("late_items"), F.col("shipments")).alias("late_rate"),
+                    safe_pct(F.col("shipments") - F.col("late_items"), F.col("shipments")).alias("not_late_rate"),
+                    safe_pct(F.col("on_time_items"), F.col("shipments")).alias("on_time_share")))
+
+
+def category_late_rate(events: DataFrame) -> DataFrame:
+    """Per product category: events, late items and the late share."""
+    return (events.where(F.col("category_name").isNotNull())
+            .groupBy("category_name")
+            .agg(F.count(F.lit(1)).alias("events"), count_where(is_late()).alias("late_items"))
+            .withColumn("late_rate", safe_pct(F.col("late_items"), F.col("events"))))

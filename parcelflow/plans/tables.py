@@ -215,3 +215,11 @@ def late_delivery_risk_model(spark: SparkSession, data_dir: str, model_path: str
     risk_model.train(events, log, model_path)
     test = events.join(risk_model.held_out(events, log), ["partition", "offset"], "left_semi")
     return risk_model.score(test, model_path)
+
+
+def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.carrier_punctuality(batched_events(spark, data_dir))
+
+
+def category_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_late_rate(batched_events(spark, data_dir))
