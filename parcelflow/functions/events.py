@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,25 +22,21 @@ def parsed_event(value_text: Column) -> Column:
     return F.from_json(value_text, EVENT_SCHEMA)
 
 
-def event_columns(parsed: Column | None = None) -> list[Column]:
-    """The 27 typed event columns, with NaN numbers as null.
-
-    Taken from a parsed struct, or from same-named columns when ``parsed``
-    is None (a struct already unpacked).
-    """
-    cols = []
+def event_column_sql() -> list[str]:
+    """The 27 typed event columns as SQL, NaN numbers as null (for ``selectExpr``)."""
+    out = []
     for name in EVENT_FIELD_NAMES:
-        c = F.col(name) if parsed is None else parsed.getField(name)
         if name in DOUBLE_EVENT_FIELDS:
-            c = F.nanvl(c, F.lit(None).cast("double"))
-        cols.append(c.alias(name))
-    return cols
+            out.append(f"nanvl(`{name}`, CAST(NULL AS DOUBLE)) AS `{name}`")
+        else:
+            out.append(f"`{name}`")
+    return out
 
 
 def has_any_event_field(prefix: str | None = None) -> Column:
     """True when at least one of the 27 event columns is non-null."""
-    names = [f"{prefix}.{n}" if prefix else n for n in EVENT_FIELD_NAMES]
-    return reduce(lambda a, b: a | b, [F.col(n).isNotNull() for n in names])
+    names = [f"{prefix}.`{n}`" if prefix else f"`{n}`" for n in EVENT_FIELD_NAMES]
+    return F.expr(" OR ".join(f"{n} IS NOT NULL" for n in names))
 
 
 def event_time(ts_text: Column) -> Column:

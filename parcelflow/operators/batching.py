@@ -37,8 +37,28 @@ def batch_ranges(batch_log: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> Dat
                     .alias("bucket")))
 
 
+_SIZE_CACHE: dict[tuple, int] = {}
+
+
 def exploded_rows(batch_log: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> int:
-    """Rows the exploded log will have, computed without exploding it."""
+    """Rows the exploded log will have, computed without exploding it.
+
+    The count is remembered for the same plan over the same input files, so
+    reports sharing one offset log check its size once per session.
+    """
+    try:
+        key = (batch_log.semanticHash(), tuple(sorted(batch_log.inputFiles())), width)
+    except Exception:
+        key = None
+    if key is not None and key in _SIZE_CACHE:
+        return _SIZE_CACHE[key]
+    n = _count_exploded(batch_log, width)
+    if key is not None and key[1]:
+        _SIZE_CACHE[key] = n
+    return n
+
+
+def _count_exploded(batch_log: DataFrame, width: int) -> int:
     row = (batch_log.where(F.col("end_offset") > F.col("start_offset"))
            .agg(F.sum(F.expr(f"(end_offset - 1) div {int(width)} - start_offset div {int(width)} + 1"))
                 .alias("n"))

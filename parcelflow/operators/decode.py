@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions.events import event_columns, has_any_event_field, parsed_event
+from parcelflow.functions.events import event_column_sql, has_any_event_field, parsed_event
 from parcelflow.operators.batching import assign_batches
 from parcelflow.schemas import EVENT_FIELD_NAMES
 
@@ -57,9 +57,9 @@ def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     # must not yield fields.
     event = F.when(F.col("raw_value").rlike(_OBJECT_START), parsed_event(F.col("raw_value")))
     unpacked = base.select("*", F.inline(F.array(event)))
-    return unpacked.select(
-        "kafka_key", "raw_value", "topic", "partition", "offset", "kafka_timestamp", *keep,
-        *event_columns())
+    return unpacked.selectExpr(
+        "kafka_key", "raw_value", "topic", "`partition`", "`offset`", "kafka_timestamp",
+        *[f"`{k}`" for k in keep], *event_column_sql())
 
 
 def usable(decoded: DataFrame) -> DataFrame:
