@@ -16,6 +16,7 @@ from parcelflow.functions.numbers import safe_pct
 from parcelflow.schemas import EVENT_FIELD_NAMES
 
 LATE_AFTER_SECONDS = 3600
+BROADCAST_PARTITIONS = 100_000
 
 
 def status_flags(events: DataFrame) -> DataFrame:
@@ -68,28 +69,58 @@ def late_event_lag(events: DataFrame) -> DataFrame:
                  F.max("lag").alias("max_lag_seconds")))
 
 
-def _first_copy_order():
-    return F.struct(F.col("kafka_timestamp"), F.col("partition"), F.col("offset"))
+# The first copy of a payload is the one with the earliest broker time,
+# then the smallest partition, then the smallest offset.  The three are
+# packed into one decimal(38,0) (microseconds, 7 digits of partition, 15
+# digits of offset) so that ``min`` finds the first copy inside a hash
+# aggregate; a struct-valued min_by would force a sort of every event.
+_PARTITION_DIGITS = 7
+_OFFSET_DIGITS = 15
+
+
+def _power_of_ten(digits: int) -> F.Column:
+    return F.expr(f"CAST(1{'0' * digits} AS DECIMAL(38,0))")
+
+
+def first_copy_key() -> F.Column:
+    micros = F.unix_micros(F.col("kafka_timestamp")).cast("decimal(38,0)")
+    return (micros * _power_of_ten(_PARTITION_DIGITS + _OFFSET_DIGITS)
+            + F.col("partition").cast("decimal(38,0)") * _power_of_ten(_OFFSET_DIGITS)
+            + F.col("offset").cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
+def _unpack_first(key: F.Column) -> list[F.Column]:
+    offset_mod = _power_of_ten(_OFFSET_DIGITS)
+    part_mod = _power_of_ten(_PARTITION_DIGITS)
+    return [F.pmod(F.floor(key / offset_mod), part_mod).cast("int").alias("partition"),
+            F.pmod(key, offset_mod).cast("bigint").alias("offset")]
 
 
 def producer_retry_duplicates(events: DataFrame) -> DataFrame:
     """Payloads sent more than once: the first copy's position and the copy count.
 
-    Events are grouped by their exact value bytes.
+    Events are grouped by their exact value bytes.  The shipment id is a
+    function of the payload, so it joins the grouping key instead of
+    needing a first() over strings.
     """
-    first = F.min_by(F.struct("partition", "offset", "shipment_id"), _first_copy_order())
-    return (events.groupBy(F.col("raw_value"))
-            .agg(F.count(F.lit(1)).alias("copies"), first.alias("f"))
+    return (events.withColumn("_first", first_copy_key())
+            .groupBy("raw_value", "shipment_id")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("_first").alias("_first"))
             .where(F.col("copies") >= 2)
-            .select("f.partition", "f.offset", "f.shipment_id", "copies"))
+            .select(*_unpack_first(F.col("_first")), "shipment_id", "copies"))
 
 
 def first_copies(events: DataFrame) -> DataFrame:
-    """One row per distinct payload, taken from its first copy."""
-    first = F.min_by(F.struct("partition", "offset", *EVENT_FIELD_NAMES), _first_copy_order())
-    return (events.groupBy("raw_value").agg(first.alias("f"),
-                                            F.min(_first_copy_order()).alias("first_seen"))
-            .select("f.*", "raw_value", F.col("first_seen.kafka_timestamp").alias("kafka_timestamp")))
+    """One row per distinct payload, taken from its first copy.
+
+    All 27 decoded fields are functions of the payload bytes, so they are
+    grouping keys next to it; only the position of the first copy is
+    aggregated.
+    """
+    return (events.withColumn("_first", first_copy_key())
+            .groupBy("raw_value", *EVENT_FIELD_NAMES)
+            .agg(F.min("_first").alias("_first"), F.min("kafka_timestamp").alias("kafka_timestamp"))
+            .select(*_unpack_first(F.col("_first")), *EVENT_FIELD_NAMES, "raw_value", "kafka_timestamp"))
 
 
 def consumer_lag(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
@@ -103,7 +134,12 @@ def consumer_lag(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
                 .alias("committed_end_offset"),
                 F.max("end_offset").alias("logged_end_offset")))
     msgs = messages.select("topic", "partition", "offset").distinct()
-    with_log = msgs.join(log.select("partition", "committed_end_offset"), "partition", "left")
+    ends = log.select("partition", "committed_end_offset")
+    # One row per topic partition; broadcast after checking the count, else
+    # a shuffle join whose hot partitions adaptive execution splits.
+    if ends.limit(BROADCAST_PARTITIONS + 1).count() <= BROADCAST_PARTITIONS:
+        ends = F.broadcast(ends)
+    with_log = msgs.join(ends, "partition", "left")
     pending = count_where(F.col("committed_end_offset").isNull()
                           | (F.col("offset") >= F.col("committed_end_offset")))
     per_part = (with_log.groupBy("partition")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 4096
 # Largest exploded log (rows) that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def offset_bucket(offset_col: str, width: int) -> F.Column:

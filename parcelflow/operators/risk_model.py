@@ -77,5 +77,4 @@ def score(events: DataFrame, model_path: str) -> DataFrame:
 
 def held_out(events: DataFrame, batch_log: DataFrame) -> DataFrame:
     """Labelled events of the later batches (the test set)."""
-    rows = _with_split(events, batch_log).where(F.col("batch_id") >= F.col("split"))
-    return rows.select("partition", "offset").join(events, ["partition", "offset"], "left_semi")
+    return labelled(events).where(F.col("batch_id") >= split_point(batch_log))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import analytics, decode, records, reports, risk_model, summaries
 from parcelflow.operators.contract import refused_rows
+from parcelflow.operators.batching import assign_batches
 from parcelflow.session import new_work_dir
 from parcelflow.sources.tables import read_batch_log, read_messages
 
@@ -204,7 +205,9 @@ def top_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches that write any output: those whose ranges hold a message."""
-    return batched_messages(spark, data_dir).select("batch_id").distinct()
+    labelled = assign_batches(read_messages(spark, data_dir).select("topic", "partition", "offset"),
+                              read_batch_log(spark, data_dir))
+    return labelled.select("batch_id").distinct()
 
 
 def late_delivery_risk_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -213,8 +216,7 @@ def late_delivery_risk_model(spark: SparkSession, data_dir: str, model_path: str
     events = batched_events(spark, data_dir)
     log = read_batch_log(spark, data_dir)
     risk_model.train(events, log, model_path)
-    test = events.join(risk_model.held_out(events, log), ["partition", "offset"], "left_semi")
-    return risk_model.score(test, model_path)
+    return risk_model.score(risk_model.held_out(events, log), model_path)
 
 
 def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
