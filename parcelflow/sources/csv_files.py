@@ -45,10 +45,15 @@ def conform_order_items(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+# Columns a reader of the export looks at first; the rest follow in export order.
+LEADING_COLUMNS = ["order_item_id", "order_id", "customer_city", "product_name", "sales",
+                   "order_item_quantity", "shipping_mode"]
+
+
 def read_order_item_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read order-item CSV files into raw text cells, one row per data line."""
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
-    return conform_order_items(raw)
+    raw = conform_order_items(spark.read.options(**CSV_OPTIONS).csv(path))
+    return raw.select(*LEADING_COLUMNS, *[c for c in raw.columns if c not in LEADING_COLUMNS])
 
 
 def order_item_csv_schema(header: list[str]) -> T.StructType:
