@@ -165,6 +165,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         "reason string, batch_id bigint"),
     "table_quarantine": _struct(
         "table_name string, partition int, offset bigint, reason string, batch_id bigint"),
+    "live_headline": _struct(
+        "batch_id bigint, cumulative_shipments bigint, cumulative_delayed bigint, "
+        "latest_on_time_delivery_rate double"),
     "batch_report": _struct(
         "batch_id bigint, messages bigint, events bigint, quarantined bigint, delayed bigint"),
 }
