@@ -6,9 +6,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from parcelflow.operators import decode, reports
+from parcelflow.operators import decode, reports, summaries
 from parcelflow.operators.batching import assign_batches
 from parcelflow.plans import outputs
+from parcelflow.plans import tables as jobs
 from parcelflow.plans.backfill import run_backfill
 from parcelflow.plans.ingest import run_ingest
 from parcelflow.schemas import ENVELOPE_SCHEMA
@@ -17,6 +18,7 @@ from parcelflow.sources.stores import read_stored
 from parcelflow.sources.tables import read_batch_log, read_messages, read_order_items
 from parcelflow.sources.topic import read_topic_stream
 from parcelflow.streaming import fanout, file_ingest, stateful
+from tests.compare import rows_equal
 
 NOW = {"availableNow": True}
 COMPARED = ["shipment_stats", "carrier_performance", "category_analytics", "city_stats", "route_analytics",
@@ -116,3 +118,12 @@ def test_failing_writer_keeps_other_outputs_then_fails(spark, sf0001, workdir):
     with pytest.raises(outputs.SinkFailures):
         outputs.write_outputs(spark, labelled, f"{workdir}/out", extra_writers={"remote_table": broken})
     assert read_stored(spark, f"{workdir}/out", "carrier_performance").count() > 0
+
+
+def test_backfill_tables_equal_the_single_table_jobs(spark, sf0001, workdir):
+    run_backfill(spark, read_messages(spark, sf0001), read_batch_log(spark, sf0001), workdir)
+    for name, build in summaries.LEVEL_ONE.items():
+        # Unrounded double sums may differ in the last bits with the order of addition.
+        ok, why = rows_equal([tuple(r) for r in read_stored(spark, workdir, name).collect()],
+                             [tuple(r) for r in build(jobs.batched_events(spark, sf0001)).collect()])
+        assert ok, (name, why)
