@@ -21,15 +21,23 @@ _OBJECT_START = r"^\s*\{"
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
-def distinct_messages(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per (topic, partition, offset).
+KEY_COLUMNS = ["topic", "partition", "offset"]
+
+
+def remove_copies(rows: DataFrame) -> DataFrame:
+    """One row per (topic, partition, offset) of rows whose copies are identical.
 
-    Copies of a message are identical rows, so a plain ``distinct`` over the
-    needed columns removes them; it plans as a hash aggregate with a
-    map-side pre-aggregation, unlike a first()-per-key deduplication of the
-    binary payload, which would sort every message.
+    Rows are hash-partitioned on the three small key columns and then made
+    distinct inside each partition: one shuffle, no map-side hash table
+    over keys that are almost all unique, and a hash aggregate rather than
+    the sort a first()-per-key de-duplication of the binary payload needs.
     """
-    return messages.select(*ENVELOPE_COLUMNS, *(extra or [])).distinct()
+    return rows.repartition(*KEY_COLUMNS).distinct()
+
+
+def distinct_messages(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per (topic, partition, offset)."""
+    return remove_copies(messages.select(*ENVELOPE_COLUMNS, *(extra or [])))
 
 
 def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -79,14 +87,13 @@ def batched_events(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
     never consumed are dropped before any shuffle.
     """
     labelled = assign_batches(messages.select(*ENVELOPE_COLUMNS), batch_log)
-    unique = labelled.distinct()
-    return usable(decode_events(unique, keep=["batch_id", "batch_ts"]))
+    return usable(decode_events(remove_copies(labelled), keep=["batch_id", "batch_ts"]))
 
 
 def batched_messages(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
     """Distinct messages of logged batches, usable or not, decoded."""
     labelled = assign_batches(messages.select(*ENVELOPE_COLUMNS), batch_log)
-    return decode_events(labelled.distinct(), keep=["batch_id", "batch_ts"])
+    return decode_events(remove_copies(labelled), keep=["batch_id", "batch_ts"])
 
 
 # JSON literals NaN and Infinity are accepted by the event parser; they are

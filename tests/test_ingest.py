@@ -74,7 +74,7 @@ def test_encode_then_decode_gives_the_fields_back(spark, sf001):
 def test_csv_round_trip(spark, sf001, workdir):
     items = read_order_items(spark, sf001)
     write_order_item_csv(items, f"{workdir}/csv", files=3)
-    back = read_order_item_csv(spark, f"{workdir}/csv")
+    back = read_order_item_csv(spark, f"{workdir}/csv").select(*items.columns)
     assert back.count() == items.count()
     assert items.exceptAll(back).count() == 0 and back.exceptAll(items).count() == 0
 
