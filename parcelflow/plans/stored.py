@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import records, summaries
+from parcelflow.operators.contract import refused_rows
+from parcelflow.operators.decode import decode_events, distinct_messages, quarantined
 from parcelflow.operators.reports import latest_stats
 from parcelflow.plans import tables as from_tables
 from parcelflow.schemas import DOCUMENT_COLLECTIONS, RELATIONAL_TABLES
 from parcelflow.session import new_work_dir
 from parcelflow.sources.stores import bootstrap, read_stored, rows_per_batch, write_batches
+from parcelflow.sources.tables import read_messages
 
 
 def write_documents(batched_messages: DataFrame, events: DataFrame, root: str, fmt: str = "parquet",
@@ -74,3 +77,54 @@ def table_bootstrap(spark: SparkSession, data_dir: str, root: str | None = None)
     root = root or new_work_dir(spark, "bootstrap")
     bootstrap(spark, root)
     return latest_stats(read_stored(spark, root, "shipment_stats"))
+
+
+def _store(spark: SparkSession, name: str, rows: DataFrame, root: str | None) -> DataFrame:
+    root = root or new_work_dir(spark, name)
+    write_batches(rows, root, name)
+    return read_stored(spark, root, name)
+
+
+def stored_level_one(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> DataFrame:
+    """Write one per-batch table (partitioned by batch) with its refused rows; read it back."""
+    root = root or new_work_dir(spark, name)
+    events = from_tables.batched_events(spark, data_dir)
+    write_batches(refused_rows(events, [name]), root, "table_quarantine")
+    return _store(spark, name, summaries.LEVEL_ONE[name](events), root)
+
+
+def carrier_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The carrier table as stored: partitioned by batch, refused modes quarantined."""
+    return stored_level_one(spark, data_dir, "carrier_performance", root)
+
+
+def category_analytics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The category table as stored: partitioned by batch, refused categories quarantined."""
+    return stored_level_one(spark, data_dir, "category_analytics", root)
+
+
+def raw_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The raw archive as stored, partitioned by batch (a rerun replaces its batches)."""
+    return _store(spark, "raw_events", from_tables.raw_archive(spark, data_dir), root)
+
+
+def shipment_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The event archive as stored, partitioned by batch (a rerun replaces its batches)."""
+    return _store(spark, "shipments", from_tables.shipment_archive(spark, data_dir), root)
+
+
+def table_contract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refused rows of every table, written to the quarantine table and read back."""
+    stored = _store(spark, "table_quarantine", refused_rows(from_tables.batched_events(spark, data_dir)), root)
+    return stored.select("table_name", "partition", "offset", "reason")
+
+
+def quarantine_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write every unusable message with its raw value and reason; count them by reason."""
+    root = root or new_work_dir(spark, "quarantine")
+    messages = read_messages(spark, data_dir)
+    rows = quarantined(decode_events(distinct_messages(messages))).select(
+        "raw_value", "topic", "partition", "offset", "kafka_timestamp", "reason")
+    rows.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return (spark.read.parquet(f"{root}/quarantine").groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("messages")))

@@ -12,7 +12,7 @@ JOBS = {
     **{name: getattr(ingest, name) for name in available() if hasattr(ingest, name)},
 }
 # Jobs whose rows come from a stream or stored tables are covered elsewhere.
-SKIP = {"stream_fanout", "batch_backfill", "event_time_hourly_watermarked"}
+SKIP = {"stream_fanout", "batch_backfill", "event_time_hourly_watermarked", "carrier_running_totals"}
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - SKIP))
