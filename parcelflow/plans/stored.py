@@ -7,38 +7,54 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import records, summaries
 from parcelflow.operators.contract import refused_rows
-from parcelflow.operators.decode import decode_events, distinct_messages, quarantined
+from parcelflow.operators.decode import decode_events, distinct_messages, quarantined, usable
 from parcelflow.operators.reports import latest_stats
 from parcelflow.plans import tables as from_tables
 from parcelflow.schemas import DOCUMENT_COLLECTIONS, RELATIONAL_TABLES
 from parcelflow.session import new_work_dir
-from parcelflow.sources.stores import bootstrap, read_stored, rows_per_batch, write_batches
+from parcelflow.sources.stores import bootstrap, read_stored, rows_per_batch, write_batches, write_many
 from parcelflow.sources.tables import read_messages
 
 
-def write_documents(batched_messages: DataFrame, events: DataFrame, root: str, fmt: str = "parquet",
+def write_documents(batched_messages: DataFrame, root: str, fmt: str = "parquet",
                     options: dict | None = None) -> None:
-    """Write the four document outputs of the given batches to named collections."""
-    write_batches(records.raw_archive(batched_messages), root, "raw_events", fmt, options)
-    write_batches(records.shipment_archive(events), root, "shipments", fmt, options)
-    write_batches(summaries.carrier_aggregations(events), root, "carrier_aggregations", fmt, options)
-    write_batches(summaries.category_aggregations(events), root, "category_aggregations", fmt, options)
+    """Write the four document outputs of the given batches to named collections.
+
+    The decoded batch is kept materialised while the four collections are
+    written concurrently from it.
+    """
+    decoded = batched_messages.persist()
+    try:
+        events = usable(decoded)
+        write_many({"raw_events": records.raw_archive(decoded),
+                    "shipments": records.shipment_archive(events),
+                    "carrier_aggregations": summaries.carrier_aggregations(events),
+                    "category_aggregations": summaries.category_aggregations(events)}, root, fmt, options)
+    finally:
+        decoded.unpersist()
 
 
 def document_sink(spark: SparkSession, data_dir: str, root: str | None = None,
                   fmt: str = "parquet") -> DataFrame:
     """Write the document collections for every logged batch and count them back."""
     root = root or new_work_dir(spark, "documents")
-    write_documents(from_tables.batched_messages(spark, data_dir),
-                    from_tables.batched_events(spark, data_dir), root, fmt)
+    write_documents(from_tables.batched_messages(spark, data_dir), root, fmt)
     return rows_per_batch(spark, root, DOCUMENT_COLLECTIONS, label="collection")
 
 
 def write_relational(events: DataFrame, root: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Write the eight relational tables for the given batches (refused rows left out)."""
-    for name in RELATIONAL_TABLES:
-        build = records.delayed_shipments if name == "delayed_shipments" else summaries.LEVEL_ONE[name]
-        write_batches(build(events), root, name, fmt, options)
+    """Write the eight relational tables for the given batches (refused rows left out).
+
+    The events are kept materialised while the tables are written as
+    concurrent jobs; the first failing write fails the call.
+    """
+    events = events.persist()
+    try:
+        frames = {name: (records.delayed_shipments(events) if name == "delayed_shipments"
+                         else summaries.LEVEL_ONE[name](events)) for name in RELATIONAL_TABLES}
+        write_many(frames, root, fmt, options)
+    finally:
+        events.unpersist()
 
 
 def relational_sink(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -73,10 +89,20 @@ def summary_replay_upsert(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def table_bootstrap(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Create every output table empty; the headline then reads as zeros."""
+    """Create every output table empty, then load the batches of a data folder.
+
+    Returns the headline twice: read from the freshly created tables (all
+    zeros, no batch yet) and after every batch of the folder is written.
+    """
     root = root or new_work_dir(spark, "bootstrap")
     bootstrap(spark, root)
-    return latest_stats(read_stored(spark, root, "shipment_stats"))
+    # The headline of the empty tables is written out before any batch lands.
+    (latest_stats(read_stored(spark, root, "shipment_stats")).withColumn("stage", F.lit("created"))
+     .write.mode("overwrite").parquet(f"{root}/headline_created"))
+    before = spark.read.parquet(f"{root}/headline_created")
+    write_relational(from_tables.batched_events(spark, data_dir), root)
+    after = latest_stats(read_stored(spark, root, "shipment_stats")).withColumn("stage", F.lit("loaded"))
+    return before.unionByName(after).select("stage", *[c for c in after.columns if c != "stage"])
 
 
 def _store(spark: SparkSession, name: str, rows: DataFrame, root: str | None) -> DataFrame:

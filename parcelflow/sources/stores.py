@@ -16,6 +16,8 @@ declared columns, so reports over an empty system read zeros, not errors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, as_completed
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +63,30 @@ def write_batches(df: DataFrame, root: str, name: str, fmt: str = "parquet",
         rows.write.format(fmt).options(**options).mode("append").save()
 
 
+def write_many(frames: dict, root: str, fmt: str = "parquet", options: dict | None = None,
+               isolate_failures: bool = False, threads: int = 6) -> dict:
+    """Write several tables as concurrent Spark jobs; return failures by table.
+
+    ``frames`` maps a table name to a DataFrame or to a function returning
+    one (built inside the job's thread, so a failing build counts as a
+    failing write).  Without ``isolate_failures`` the first failure raises.
+    """
+    failures = {}
+
+    def run(name, frame):
+        write_batches(frame() if callable(frame) else frame, root, name, fmt, options)
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = {pool.submit(run, name, frame): name for name, frame in frames.items()}
+        for future in as_completed(futures):
+            err = future.exception()
+            if err is not None:
+                if not isolate_failures:
+                    raise err
+                failures[futures[future]] = err
+    return failures
+
+
 def read_stored(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                 options: dict | None = None) -> DataFrame:
     """A stored table with its declared schema; empty when never written."""
@@ -78,19 +104,22 @@ def read_stored(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
 
 
 def bootstrap(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
-    """Create every output table empty with its declared schema (if missing)."""
-    created = []
-    for name in names or list(TABLE_SCHEMAS):
-        path = table_path(root, name)
+    """Create every missing output table, empty, with its declared schema."""
+    def missing(name):
         try:
-            spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).limit(0).collect()
-            continue
+            spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name)).limit(0).collect()
+            return False
         except AnalysisException:
-            pass
-        empty = spark.createDataFrame([], TABLE_SCHEMAS[name])
-        empty.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-        created.append(name)
-    return created
+            return True
+
+    def create(name):
+        (spark.createDataFrame([], TABLE_SCHEMAS[name]).write.mode("overwrite")
+         .partitionBy("batch_id").parquet(table_path(root, name)))
+
+    todo = [n for n in (names or list(TABLE_SCHEMAS)) if missing(n)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(create, todo))
+    return todo
 
 
 def rows_per_batch(spark: SparkSession, root: str, names: list[str], label: str = "table_name") -> DataFrame:
