@@ -79,6 +79,10 @@ def assign_batches(messages: DataFrame, batch_log: DataFrame,
     ranges = batch_ranges(batch_log, width)
     if exploded_rows(batch_log, width) <= broadcast_limit:
         ranges = F.broadcast(ranges)
+    else:
+        # Too large to ship everywhere: a sort-merge join on the bucketed
+        # key, never an automatic broadcast from an underestimated size.
+        ranges = ranges.hint("merge")
     msgs = messages.withColumn("bucket", offset_bucket("offset", width))
     cond = ((msgs["topic"] == ranges["topic"]) & (msgs["partition"] == ranges["partition"])
             & (msgs["bucket"] == ranges["bucket"])
