@@ -139,6 +139,8 @@ def consumer_lag(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
     # a shuffle join whose hot partitions adaptive execution splits.
     if ends.limit(BROADCAST_PARTITIONS + 1).count() <= BROADCAST_PARTITIONS:
         ends = F.broadcast(ends)
+    else:
+        ends = ends.hint("merge")
     with_log = msgs.join(ends, "partition", "left")
     pending = count_where(F.col("committed_end_offset").isNull()
                           | (F.col("offset") >= F.col("committed_end_offset")))
