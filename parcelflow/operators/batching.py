@@ -38,6 +38,7 @@ def batch_ranges(batch_log: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> Dat
 
 
 _SIZE_CACHE: dict[tuple, int] = {}
+_SIZE_CACHE_ENTRIES = 64
 
 
 def exploded_rows(batch_log: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> int:
@@ -54,6 +55,8 @@ def exploded_rows(batch_log: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> in
         return _SIZE_CACHE[key]
     n = _count_exploded(batch_log, width)
     if key is not None and key[1]:
+        if len(_SIZE_CACHE) >= _SIZE_CACHE_ENTRIES:
+            _SIZE_CACHE.pop(next(iter(_SIZE_CACHE)))
         _SIZE_CACHE[key] = n
     return n
 
