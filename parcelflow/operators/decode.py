@@ -3,7 +3,7 @@
 ``distinct_messages`` removes exact copies of a message (same topic,
 partition and offset).  ``decode_events`` parses the JSON value against the
 fixed event schema and keeps the envelope.  ``events`` keeps the messages
-that are usable events, and ``quarantine_reasons`` says why the others are
+that are usable events, and ``quarantine_reason`` says why the others are
 not.  ``batched_events`` is the input of every per-batch summary: usable
 events labelled with the batch that consumed them.
 """
@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.events import event_column_sql, has_any_event_field, parsed_event
 from parcelflow.operators.batching import assign_batches
-from parcelflow.schemas import EVENT_FIELD_NAMES
 
 _OBJECT_START = r"^\s*\{"
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
-
-
 KEY_COLUMNS = ["topic", "partition", "offset"]
 
 
@@ -133,5 +130,3 @@ def quarantine_report(messages: DataFrame) -> DataFrame:
     return (quarantined(decode_events(distinct_messages(messages)))
             .groupBy("reason").agg(F.count(F.lit(1)).alias("messages")))
 
-
-EVENT_COLUMNS = EVENT_FIELD_NAMES
