@@ -39,7 +39,7 @@ def document_sink(spark: SparkSession, data_dir: str, root: str | None = None,
     """Write the document collections for every logged batch and count them back."""
     root = root or new_work_dir(spark, "documents")
     write_documents(from_tables.batched_messages(spark, data_dir), root, fmt)
-    return rows_per_batch(spark, root, DOCUMENT_COLLECTIONS, label="collection")
+    return rows_per_batch(spark, root, DOCUMENT_COLLECTIONS, label="collection", fmt=fmt)
 
 
 def write_relational(events: DataFrame, root: str, fmt: str = "parquet", options: dict | None = None) -> None:

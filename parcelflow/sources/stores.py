@@ -122,9 +122,10 @@ def bootstrap(spark: SparkSession, root: str, names: list[str] | None = None) ->
     return todo
 
 
-def rows_per_batch(spark: SparkSession, root: str, names: list[str], label: str = "table_name") -> DataFrame:
+def rows_per_batch(spark: SparkSession, root: str, names: list[str], label: str = "table_name",
+                   fmt: str = "parquet") -> DataFrame:
     """Rows stored per table and batch, for the tables named (zero counts omitted)."""
-    parts = [read_stored(spark, root, n).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    parts = [read_stored(spark, root, n, fmt).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias(label), "batch_id", "rows") for n in names]
     out = parts[0]
     for p in parts[1:]:
