@@ -1,6 +1,7 @@
 """Command line: run a report, the backfill, the ingest or the stream job.
 
     python -m parcelflow report carrier_rollup --data DIR [--out DIR]
+    python -m parcelflow report carrier_rollup --store DIR    (from stored summaries)
     python -m parcelflow backfill --data DIR --out DIR
     python -m parcelflow ingest --data DIR --out DIR          (or --csv PATH)
     python -m parcelflow stream --topic FOLDER --out DIR --checkpoint DIR [--log DIR]
@@ -50,8 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master, or a number of local cores")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="compute one report")
-    rep.add_argument("name", choices=sorted(REPORTS))
-    rep.add_argument("--data", required=True)
+    rep.add_argument("name", choices=sorted(set(REPORTS) | set(stored.STORED_REPORTS)))
+    where = rep.add_mutually_exclusive_group(required=True)
+    where.add_argument("--data", help="folder of landed tables")
+    where.add_argument("--store", help="root of stored per-batch tables")
     rep.add_argument("--out")
     bf = sub.add_parser("backfill", help="write every per-batch output for all logged batches")
     bf.add_argument("--data", required=True)
@@ -74,7 +77,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = _session(args.master)
     if args.command == "report":
-        df = REPORTS[args.name](spark, args.data)
+        df = (stored.report_from_store(spark, args.store, args.name) if args.store
+              else REPORTS[args.name](spark, args.data))
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:

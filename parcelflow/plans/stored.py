@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import records, summaries
+from parcelflow.operators import records, reports, summaries
 from parcelflow.operators.contract import refused_rows
 from parcelflow.operators.decode import decode_events, distinct_messages, quarantined, usable
 from parcelflow.operators.reports import latest_stats
@@ -154,3 +154,34 @@ def quarantine_report(spark: SparkSession, data_dir: str, root: str | None = Non
     rows.write.mode("overwrite").parquet(f"{root}/quarantine")
     return (spark.read.parquet(f"{root}/quarantine").groupBy("reason")
             .agg(F.count(F.lit(1)).alias("messages")))
+
+
+# Cross-batch reports and the stored table each one reads.
+STORED_REPORTS = {
+    "latest_stats": ("shipment_stats", latest_stats),
+    "carrier_rollup": ("carrier_performance", reports.carrier_rollup),
+    "top_categories": ("category_analytics", reports.top_categories),
+    "top_cities": ("city_stats", reports.top_cities),
+    "hourly_series": ("hourly_shipments", reports.hourly_series),
+    "route_rollup": ("route_analytics", reports.route_rollup),
+    "recent_shipments": ("shipments", reports.recent_shipments),
+    "recent_delayed": ("delayed_shipments", reports.recent_delayed),
+    "stream_live_rollup": ("shipment_stats", reports.live_rollup),
+}
+
+
+def report_from_store(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A cross-batch report computed from the tables stored under ``root``.
+
+    This is how a dashboard or API reads the system: the summaries the
+    stream or a backfill wrote, not the raw topic.
+    """
+    if name in ("kpi_shares", "active_carriers", "category_sales_share", "carrier_scorecard"):
+        base = {"kpi_shares": "latest_stats", "active_carriers": "carrier_rollup",
+                "category_sales_share": "top_categories", "carrier_scorecard": "carrier_rollup"}[name]
+        derived = {"kpi_shares": reports.kpi_shares, "active_carriers": reports.active_carriers,
+                   "category_sales_share": reports.category_sales_share,
+                   "carrier_scorecard": reports.carrier_scorecard}[name]
+        return derived(report_from_store(spark, root, base))
+    table, build = STORED_REPORTS[name]
+    return build(read_stored(spark, root, table))

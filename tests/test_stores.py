@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import reports, summaries
 from parcelflow.plans import tables as jobs
-from parcelflow.plans.stored import write_documents
+from parcelflow.plans.backfill import run_backfill
+from parcelflow.plans.stored import report_from_store, write_documents
 from parcelflow.schemas import DOCUMENT_COLLECTIONS, TABLE_SCHEMAS
 from parcelflow.sources.stores import bootstrap, read_stored, rows_per_batch, write_batches
+from parcelflow.sources.tables import read_batch_log, read_messages
+from tests.compare import rows_equal
 
 
 def _same(a, b):
@@ -55,3 +58,17 @@ def test_rewrites_replace_only_their_batches(spark, sf0001, workdir):
         write_batches(table.where(F.col("batch_id") == last), workdir, "carrier_performance")
     write_batches(table, workdir, "carrier_performance")
     assert _same(read_stored(spark, workdir, "carrier_performance"), table)
+
+
+REPORTS = ["latest_stats", "carrier_rollup", "top_categories", "top_cities", "hourly_series", "route_rollup",
+           "recent_shipments", "recent_delayed", "stream_live_rollup", "kpi_shares", "active_carriers",
+           "category_sales_share", "carrier_scorecard"]
+
+
+def test_reports_from_the_store_equal_reports_from_the_topic(spark, sf0001, workdir):
+    run_backfill(spark, read_messages(spark, sf0001), read_batch_log(spark, sf0001), workdir)
+    for name in REPORTS:
+        stored = [tuple(r) for r in report_from_store(spark, workdir, name).collect()]
+        direct = [tuple(r) for r in getattr(jobs, name)(spark, sf0001).collect()]
+        ok, why = rows_equal(stored, direct)
+        assert ok, (name, why)
