@@ -73,6 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--log", help="data folder whose offset log labels replayed batches")
     st.add_argument("--max-offsets", type=int, default=1000)
     st.add_argument("--continuous", action="store_true", help="keep running instead of draining")
+    st.add_argument("--every", help='with --continuous, start a batch at this interval, e.g. "3 seconds"')
     args = parser.parse_args(argv)
 
     spark = _session(args.master)
@@ -96,7 +97,10 @@ def main(argv: list[str] | None = None) -> int:
                                    max_offsets_per_trigger=args.max_offsets,
                                    max_files_per_trigger=None if args.kafka else 1)
         log = read_batch_log(spark, args.log) if args.log else None
-        trigger = None if args.continuous else {"availableNow": True}
+        if not args.continuous:
+            trigger = {"availableNow": True}
+        else:
+            trigger = {"processingTime": args.every} if args.every else None
         query = fanout.start_fanout(spark, stream, args.out, args.checkpoint, log, trigger)
         fanout.run_to_end(query)
     return 0
