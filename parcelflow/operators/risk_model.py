@@ -17,7 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CATEGORICAL = ["shipping_mode", "category_name", "order_country", "customer_country", "order_state"]
+# Mode, category and destination country carry the signal; state and
+# customer country add thousands of sparse columns that only overfit.
+CATEGORICAL = ["shipping_mode", "category_name", "order_country"]
 NUMERIC = ["days_for_shipment_scheduled", "product_price", "order_item_quantity", "sales",
            "order_item_discount", "order_item_profit_ratio"]
 FORBIDDEN = {"late_delivery_risk", "delivery_status", "delivery_date", "days_for_shipping_real"}
