@@ -127,3 +127,16 @@ def test_backfill_tables_equal_the_single_table_jobs(spark, sf0001, workdir):
         ok, why = rows_equal([tuple(r) for r in read_stored(spark, workdir, name).collect()],
                              [tuple(r) for r in build(jobs.batched_events(spark, sf0001)).collect()])
         assert ok, (name, why)
+
+
+def test_live_stream_without_a_log_numbers_batches_by_epoch(spark, sf0001, workdir):
+    read_messages(spark, sf0001).repartition(2).write.parquet(f"{workdir}/topic/seg-0")
+    read_messages(spark, sf0001).limit(0).write.parquet(f"{workdir}/topic/seg-1")
+    stream = read_topic_stream(spark, f"{workdir}/topic/*/", max_files_per_trigger=2)
+    fanout.run_to_end(fanout.start_fanout(spark, stream, f"{workdir}/out", f"{workdir}/ck", trigger=NOW))
+    report = read_stored(spark, f"{workdir}/out", "batch_report").collect()
+    assert sorted(r["batch_id"] for r in report) == list(range(len(report)))
+    archive = read_stored(spark, f"{workdir}/out", "shipments")
+    assert archive.count() == decode.events(read_messages(spark, sf0001)).count()
+    headline = read_stored(spark, f"{workdir}/out", "live_headline").orderBy("batch_id").collect()
+    assert headline[-1]["cumulative_shipments"] == archive.count()
