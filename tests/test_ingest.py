@@ -9,6 +9,7 @@ from parcelflow.schemas import ENVELOPE_SCHEMA, EVENT_FIELD_NAMES, ORDER_ITEM_CO
 from parcelflow.sources.csv_files import read_order_item_csv, write_order_item_csv
 from parcelflow.sources.tables import read_order_items
 
+# Made-up cell values of one valid export row.
 GOOD = {"order_item_quantity": "2", "days_for_shipping_real": "3", "days_for_shipment_scheduled": "4",
         "late_delivery_risk": "1", "product_price": "10.5", "sales": "21", "order_item_discount": "0",
         "order_item_profit_ratio": "0.1", "order_id": "77", "delivery_status": "Late delivery",
