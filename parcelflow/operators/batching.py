@@ -76,17 +76,23 @@ def assign_batches(messages: DataFrame, batch_log: DataFrame,
     """Messages inside a logged batch, with ``batch_id`` and ``batch_ts``.
 
     Messages outside every range (appended after the stream stopped) are
-    left out, or kept with null batch columns when ``how="left"``.  Ranges of one partition do not overlap, so a message gets at
+    left out, or kept with null batch columns when ``how="left"``.  Rows
+    equal in every column are copies; when the log is joined by shuffle
+    they are removed before it.  Ranges of one partition do not overlap, so a message gets at
     most one batch.
     """
     ranges = batch_ranges(batch_log, width)
     if exploded_rows(batch_log, width) <= broadcast_limit:
         ranges = F.broadcast(ranges)
+        msgs = messages
     else:
         # Too large to ship everywhere: a sort-merge join on the bucketed
         # key, never an automatic broadcast from an underestimated size.
+        # Copies of a message are collapsed map-side first, so a message
+        # copied many times cannot make its bucket a hot join partition.
         ranges = ranges.hint("merge")
-    msgs = messages.withColumn("bucket", offset_bucket("offset", width))
+        msgs = messages.distinct()
+    msgs = msgs.withColumn("bucket", offset_bucket("offset", width))
     cond = ((msgs["topic"] == ranges["topic"]) & (msgs["partition"] == ranges["partition"])
             & (msgs["bucket"] == ranges["bucket"])
             & (msgs["offset"] >= ranges["start_offset"]) & (msgs["offset"] < ranges["end_offset"]))

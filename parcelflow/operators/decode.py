@@ -18,18 +18,18 @@ from parcelflow.operators.batching import assign_batches
 
 _OBJECT_START = r"^\s*\{"
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
-KEY_COLUMNS = ["topic", "partition", "offset"]
 
 
 def remove_copies(rows: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset) of rows whose copies are identical.
 
-    Rows are hash-partitioned on the three small key columns and then made
-    distinct inside each partition: one shuffle, no map-side hash table
-    over keys that are almost all unique, and a hash aggregate rather than
-    the sort a first()-per-key de-duplication of the binary payload needs.
+    A plain ``distinct`` is a hash aggregate with a map-side partial
+    aggregate: copies collapse inside every map task before the shuffle, so
+    even one message copied into a third of all rows reaches the reducer as
+    at most one row per map task.  (A first()-per-key de-duplication of the
+    binary payload would plan a sort of every message instead.)
     """
-    return rows.repartition(*KEY_COLUMNS).distinct()
+    return rows.distinct()
 
 
 def distinct_messages(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -83,14 +83,15 @@ def batched_events(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
     Batches are assigned before copies are removed, so messages the stream
     never consumed are dropped before any shuffle.
     """
-    labelled = assign_batches(messages.select(*ENVELOPE_COLUMNS), batch_log)
-    return usable(decode_events(remove_copies(labelled), keep=["batch_id", "batch_ts"]))
+    labelled = assign_batches(messages.select(*ENVELOPE_COLUMNS), batch_log, keep_bucket=True)
+    unique = remove_copies(labelled).drop("bucket")
+    return usable(decode_events(unique, keep=["batch_id", "batch_ts"]))
 
 
 def batched_messages(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
     """Distinct messages of logged batches, usable or not, decoded."""
-    labelled = assign_batches(messages.select(*ENVELOPE_COLUMNS), batch_log)
-    return decode_events(remove_copies(labelled), keep=["batch_id", "batch_ts"])
+    labelled = assign_batches(messages.select(*ENVELOPE_COLUMNS), batch_log, keep_bucket=True)
+    return decode_events(remove_copies(labelled).drop("bucket"), keep=["batch_id", "batch_ts"])
 
 
 # JSON literals NaN and Infinity are accepted by the event parser; they are

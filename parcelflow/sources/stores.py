@@ -47,9 +47,17 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_batches(df: DataFrame, root: str, name: str, fmt: str = "parquet",
-                  options: dict | None = None) -> None:
-    """Replace the rows of every batch present in ``df`` in table ``name``."""
+                  options: dict | None = None, rebalance: bool = True) -> None:
+    """Replace the rows of every batch present in ``df`` in table ``name``.
+
+    With ``rebalance`` the rows are first gathered by batch (adaptive
+    execution still splits an oversized batch), so a batch is stored as one
+    or a few files rather than one per task of the producing stage.
+    Callers whose rows already follow the batch layout pass False.
+    """
     rows = conform(df, name)
+    if rebalance and fmt in FOLDER_FORMATS:
+        rows = rows.hint("rebalance", "batch_id")
     options = dict(options or {})
     if fmt in FOLDER_FORMATS:
         (rows.write.format(fmt).options(**options).mode("overwrite")

@@ -94,3 +94,15 @@ def test_whole_table_matches_plain_python(spark, sf001):
             spark_row = got[(part, off)]
             for name, _ in EVENT_FIELDS:
                 assert spark_row[name] == fields.get(name), (part, off, name)
+
+
+def test_a_hot_group_of_copies_collapses_before_the_shuffle(spark):
+    # Made-up topic: one message copied into most rows, plus distinct ones.
+    hot = [(None, b'{"shipment_id": "hot"}', "shipments", 0, 1, None, 0)] * 3000
+    cold = [(None, b'{"shipment_id": "c"}', "shipments", 0, 100 + i, None, 0) for i in range(100)]
+    df = spark.createDataFrame(hot + cold, ENVELOPE_SCHEMA).repartition(8)
+    events = decode.events(df)
+    assert events.count() == 101
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    exchange_at = plan.index("Exchange hashpartitioning")
+    assert "HashAggregate" in plan[exchange_at:], "copies must be combined before the shuffle"
