@@ -13,26 +13,32 @@ from parcelflow.sources.topic import publish, read_envelopes
 
 
 def event_from_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events of the accepted export rows."""
     return ingest.accepted_events(read_order_items(spark, data_dir))
 
 
 def reject_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected export rows with the first failing column."""
     return ingest.rejected_rows(read_order_items(spark, data_dir))
 
 
 def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input, accepted and rejected export rows."""
     return ingest.ingest_accounting(read_order_items(spark, data_dir))
 
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted export rows as JSON event text."""
     return ingest.encode_events(ingest.accepted_events(read_order_items(spark, data_dir)))
 
 
 def export_carrier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier performance straight from the export."""
     return ingest.carrier_report(ingest.accepted_events(read_order_items(spark, data_dir)))
 
 
 def export_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 categories by sales straight from the export."""
     return ingest.category_report(ingest.accepted_events(read_order_items(spark, data_dir)))
 
 

@@ -18,28 +18,34 @@ from parcelflow.sources.tables import read_batch_log, read_messages
 
 
 def batched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable events of every logged batch, labelled with batch id and clock."""
     return decode.batched_events(read_messages(spark, data_dir), read_batch_log(spark, data_dir))
 
 
 def batched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct messages of every logged batch, decoded, usable or not."""
     return decode.batched_messages(read_messages(spark, data_dir), read_batch_log(spark, data_dir))
 
 
 def all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable events of the whole topic, logged batches or not."""
     return decode.events(read_messages(spark, data_dir))
 
 
 # --- decoding ---------------------------------------------------------------
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct message with its envelope and the 27 typed event fields."""
     return decode.decode_events(decode.distinct_messages(read_messages(spark, data_dir)))
 
 
 def status_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time and late flags of every event of the topic."""
     return analytics.status_flags(all_events(spark, data_dir))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable distinct messages counted by reason."""
     return decode.quarantine_report(read_messages(spark, data_dir))
 
 
@@ -65,88 +71,109 @@ category_aggregations = _level_one("category_aggregations")
 
 
 def hourly_shipments_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and hour of the events' own clock: count and sales in cents."""
     return summaries.hourly_shipments_event_time(batched_events(spark, data_dir))
 
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: events archived and late items alerted."""
     return summaries.batch_row_counts(batched_events(spark, data_dir))
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every consumed message of the logged batches with its batch clock."""
     return records.raw_archive(batched_messages(spark, data_dir))
 
 
 def shipment_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decoded event of the logged batches with its insertion time."""
     return records.shipment_archive(batched_events(spark, data_dir))
 
 
 def delayed_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-item alerts of the logged batches that pass the alert table's rules."""
     return records.delayed_shipments(batched_events(spark, data_dir))
 
 
 def table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events each relational table refuses, with the reason."""
     return refused_rows(batched_events(spark, data_dir)).drop("batch_id")
 
 
 # --- level 2 ----------------------------------------------------------------
 
 def latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals row of the newest batch, or zeros."""
     return reports.latest_stats(shipment_stats(spark, data_dir))
 
 
 def carrier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier report across batches (plain means of batch means)."""
     return reports.carrier_rollup(carrier_performance(spark, data_dir))
 
 
 def carrier_rollup_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier report with event-level means."""
     return reports.carrier_rollup_weighted(batched_events(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 categories by summed stored sales."""
     return reports.top_categories(category_analytics(spark, data_dir))
 
 
 def top_categories_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 categories with event-level mean quantity and price."""
     return reports.top_categories_weighted(batched_events(spark, data_dir))
 
 
 def kpi_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered and delayed shares of the newest batch, to one decimal."""
     return reports.kpi_shares(latest_stats(spark, data_dir))
 
 
 def active_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of carriers in the carrier report."""
     return reports.active_carriers(carrier_rollup(spark, data_dir))
 
 
 def category_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales shares of the first six top categories among themselves."""
     return reports.category_sales_share(top_categories(spark, data_dir))
 
 
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier report for display with a good or warning flag."""
     return reports.carrier_scorecard(carrier_rollup(spark, data_dir))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 customer cities by shipments, ranked."""
     return reports.top_cities(city_stats(spark, data_dir))
 
 
 def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments and sales per processing hour, in time order."""
     return reports.hourly_series(hourly_shipments(spark, data_dir))
 
 
 def hourly_series_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments and sales per event-time hour, in time order."""
     return reports.hourly_series(hourly_shipments_event_time(spark, data_dir))
 
 
 def route_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route list across batches, busiest first."""
     return reports.route_rollup(route_analytics(spark, data_dir))
 
 
 def recent_shipments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most recently archived events."""
     return reports.recent_shipments(shipment_archive(spark, data_dir), k)
 
 
 def recent_delayed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most recently detected late items."""
     return reports.recent_delayed(delayed_shipments(spark, data_dir), k)
 
 
@@ -158,48 +185,59 @@ def shipment_detail(spark: SparkSession, data_dir: str, shipment_id: str | None
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest batch totals and shares with the number of active carriers."""
     return reports.dashboard_kpis(batched_events(spark, data_dir))
 
 
 def stream_live_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running shipment and late totals after each batch."""
     return reports.live_rollup(shipment_stats(spark, data_dir))
 
 
 # --- analytics over events --------------------------------------------------
 
 def days_over_schedule_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late items per mode with mean real days and days over schedule."""
     return analytics.days_over_schedule_by_carrier(batched_events(spark, data_dir))
 
 
 def order_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order items rolled up to orders."""
     return analytics.order_level_rollup(batched_events(spark, data_dir))
 
 
 def status_mix_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per mode and delivery status with the share of the mode."""
     return analytics.status_mix_by_carrier(batched_events(spark, data_dir))
 
 
 def late_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: how far producer clocks trail broker times."""
     return analytics.late_event_lag(all_events(spark, data_dir))
 
 
 def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads sent more than once, with their first copy."""
     return analytics.producer_retry_duplicates(all_events(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: committed and logged ends, newest offset, pending messages."""
     return analytics.consumer_lag(read_messages(spark, data_dir), read_batch_log(spark, data_dir))
 
 
 def delivery_days_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of real days per mode."""
     return analytics.delivery_days_percentiles(batched_events(spark, data_dir))
 
 
 def distinct_orders_per_carrier_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct orders per mode."""
     return analytics.distinct_orders_per_carrier(batched_events(spark, data_dir))
 
 
 def top_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most shipped products."""
     return analytics.top_products(batched_events(spark, data_dir))
 
 
@@ -220,8 +258,10 @@ def late_delivery_risk_model(spark: SparkSession, data_dir: str, model_path: str
 
 
 def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier: late, not-late and on-time shares under honest names."""
     return analytics.carrier_punctuality(batched_events(spark, data_dir))
 
 
 def category_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: events, late items and the late share."""
     return analytics.category_late_rate(batched_events(spark, data_dir))
