@@ -46,46 +46,72 @@ def _tokens(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _needed(n: Column) -> Column:
-    """The least number of common head tokens with any set that may link to one of size ``n``."""
-    return F.floor((F.floor((n * PERCENT + 99) / 100)) / 8).cast("int") + 1
+def _tokens_with_count(sets: DataFrame, column: str) -> DataFrame:
+    """Each set's tokens that another set has too, as ``shared``: (df, token)."""
+    postings = sets.select("set_id", F.explode(column).alias("token"))
+    common = postings.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    return postings.join(common, "token").groupBy("set_id").agg(F.collect_list(F.struct("df", "token")).alias("shared"))
+
+
+def promising(sets: DataFrame) -> DataFrame:
+    """The ids of the sets whose heads have enough tokens in common with other heads for a link."""
+    least = F.floor(F.ceil(F.col("n") * PERCENT / 100) / 8) + 1
+    counted = sets.select("set_id", F.explode("head").alias("token"))
+    common = counted.groupBy("token").agg(F.count("*").alias("df")).where("df > 1").select("token")
+    return (counted.join(common, "token").groupBy("set_id").agg(F.count("*").alias("common")).join(sets.select("set_id", "n"), "set_id")
+            .where(F.col("common") >= least).select("set_id"))
+
+
+def prefixes(sets: DataFrame) -> DataFrame:
+    """Sets that may link to another, with their prefixes under three token orders.
+
+    A token that no other set has is of no use for a link, so a set needs
+    three quarters of its tokens ``shared``.  Under any order, two linked sets have
+    a token in common among their first (shared - needed + 1) shared
+    tokens.  The first order goes from rare to frequent, so that passages which
+    many texts hold seldom count; two orders by hash follow.  ``typical`` is
+    the mean frequency of a set's shared tokens: the original of many near copies has the highest.
+    """
+    found = (_tokens_with_count(sets, "tokens").join(sets.select("set_id", "n"), "set_id").withColumn("common", F.size("shared"))
+             .withColumn("length", F.col("common") - F.ceil(F.col("n") * PERCENT / 100).cast("int") + 1).where("length > 0"))
+
+    def first(rank) -> Column:
+        ranked = F.array_sort(F.transform("shared", lambda t: F.struct(rank(t).alias("rank"), t["token"].alias("token"))))
+        return F.transform(F.slice(ranked, 1, F.col("length")), lambda t: t["token"])
+    typical = F.aggregate("shared", F.lit(0.0), lambda total, t: total + t["df"]) / F.col("n")
+    return found.select("set_id", "n", "common", typical.alias("typical"), first(lambda t: t["df"]).alias("rare"),
+                        first(lambda t: F.xxhash64(t["token"], F.lit(1))).alias("second"), first(lambda t: F.xxhash64(t["token"], F.lit(2))).alias("third"))
+
+
+def may_link(a: str, b: str, common: Column | None = None) -> Column:
+    """Whether sets of these sizes can reach the threshold if they have at most ``common`` tokens in common.
+
+    By default that is the number of tokens either has in common with any set.
+    """
+    common = F.least(f"{a}_common", f"{b}_common") if common is None else common
+    return common * (100 + PERCENT) >= (F.col(f"{a}_n") + F.col(f"{b}_n")) * PERCENT
 
 
-def candidate_keys(sets: DataFrame) -> DataFrame:
-    """Sets that may link to another, with their prefixes under three token orders: set_id, n, rare, second, third.
+def most_in_common(a: str, b: str) -> Column:
+    """A bound for two sets that were compared with the same leader.
 
-    Head tokens that only one set has cannot be common, so they are left
-    out, and a set with too few others has no link at all.  Under any order,
-    linked sets share a token among their first (head tokens - needed + 1).
-    The first order is from rare to frequent; two orders by hash follow.
+    They share at most the smaller overlap with it, and the smaller number of other shared tokens.
     """
-    postings = sets.select("set_id", F.explode("head").alias("token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    heads = (postings.join(shared, "token").groupBy("set_id").agg(F.collect_list(F.struct("df", "token")).alias("head"))
-             .join(sets.select("set_id", "n"), "set_id").where(F.size("head") >= _needed(F.col("n"))))
-    length = F.size("head") - _needed(F.col("n")) + 1
-    token = F.transform("head", lambda t: t["token"])
-
-    def by_hash(seed: int) -> Column:
-        ranked = F.array_sort(F.transform("head", lambda t: F.struct(F.xxhash64(t["token"], F.lit(seed)).alias("rank"), t["token"].alias("token"))))
-        return F.transform(F.slice(ranked, 1, length), lambda t: t["token"])
-    return heads.withColumn("head", F.array_sort("head")).select(
-        "set_id", "n", F.slice(token, 1, length).alias("rare"), by_hash(1).alias("second"), by_hash(2).alias("third"))
-
-
-def linked(pairs: DataFrame, keys: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that pass the filters of both hash orders and then the exact comparison."""
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*(F.col(c).alias(name if c == "set_id" else f"{name}_{c}") for c in table.columns))
-
-    orders = keys.select("set_id", "n", "second", "third")
-    likely = (pairs.join(side(orders, "a"), "a").join(side(orders, "b"), "b")
-              .where((F.col("a_n") * PERCENT <= F.col("b_n") * 100) & (F.col("b_n") * PERCENT <= F.col("a_n") * 100)
-                     & F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
-              .select("a", "b", "a_n", "b_n"))
-    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return (likely.join(side(tokens, "a"), "a").join(side(tokens, "b"), "b").withColumn("common", common)
-            .where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * PERCENT).select("a", "b"))
+    others = F.least(*(F.col(f"{x}_common") - F.col(f"{x}_with_leader") for x in (a, b)))
+    return F.when(F.col(f"{a}_leader") == F.col(f"{b}_leader"), F.least(f"{a}_with_leader", f"{b}_with_leader") + others).otherwise(F.least(f"{a}_common", f"{b}_common"))
+
+
+def _side(table: DataFrame, name: str) -> DataFrame:
+    return table.select(*(F.col(c).alias(c if c == "token" else name if c == "set_id" else f"{name}_{c}") for c in table.columns))
+
+
+def compared(pairs: DataFrame, keys: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that pass the filters of both hash orders, with their sizes and exact ``overlap``."""
+    orders = keys.select("set_id", "second", "third")
+    likely = (pairs.join(_side(orders, "a"), "a").join(_side(orders, "b"), "b")
+              .where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third")).select("a", "b"))
+    return (likely.join(_side(tokens, "a"), "a").join(_side(tokens, "b"), "b")
+            .select("a", "b", "a_n", "b_n", F.size(F.array_intersect("a_tokens", "b_tokens")).alias("overlap")))
 
 
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,9 +119,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Texts with equal shingle sets are one set from the start.  Sets with a
     common key are then compared in two steps that together miss no link:
-    first each with the lowest set of the key, which connects large groups of
-    near copies with few comparisons; then, in keys whose sets are still in
-    several components, all pairs across these.  Texts without words (null
+    first each with the most typical set of the key, which connects large
+    groups of near copies with few comparisons; then, in keys whose sets are still in
+    several components, those pairs across these that can reach the threshold.  Texts without words (null
     and empty ones too) are linked with nothing.  Null ids count only where a component has no other.
     """
     heads = F.arrow_udf(_heads, "struct<n:long,set_id:long,head:array<long>>")
@@ -105,25 +131,34 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     copies = saved(rows.where("n > 0").groupBy("set_id").agg(F.min("row").alias("first"), F.count("*").alias("copies")).where("copies > 1"), "equal-sets")
     sets = (rows.where("n > 0").join(hint_small(copies.select("set_id", "first"), 500_000), "set_id", "left")
             .where(F.col("first").isNull() | (F.col("first") == F.col("row"))).select("set_id", "row_key", "n", "head"))
-    keys = saved(candidate_keys(sets), "candidate-keys")
-
-    chosen = saved(sets.select("set_id", "row_key").join(keys.select("set_id"), "set_id"), "candidate-rows")
+    chosen = saved(sets.select("set_id", "row_key", "n").join(promising(sets), "set_id"), "promising-sets")
     tokens = saved(docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row_key"), F.col(text_col).alias("text"))
-                   .join(hint_small(chosen, 500_000), "row_key").select("set_id", F.arrow_udf(_tokens, "array<long>")("text").alias("tokens"))
-                   .dropDuplicates(["set_id"]), "candidate-sets")
-
-    postings = saved(keys.select("set_id", F.explode("rare").alias("token")), "candidate-postings")
-    leaders = postings.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("other")).where("a <> other").select("token", "a")
-    first = postings.join(leaders, "token").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
-    links = saved(linked(first, keys, tokens), "links-to-leaders")
+                   .join(hint_small(chosen, 500_000), "row_key").select("set_id", "n", F.arrow_udf(_tokens, "array<long>")("text").alias("tokens"))
+                   .dropDuplicates(["set_id"]), "promising-tokens")
+    keys = saved(prefixes(tokens), "prefixes")
+
+    postings = saved(keys.select("set_id", "n", "common", "typical", F.explode("rare").alias("token")), "postings")
+    leaders = postings.groupBy("token").agg(F.max(F.struct("typical", "set_id", "n", "common")).alias("a"), F.count("*").alias("sets")).where("sets > 1")
+    leaders = leaders.select("token", F.col("a.set_id").alias("a"), F.col("a.n").alias("a_n"), F.col("a.common").alias("a_common"))
+    members = _side(postings.drop("typical"), "b")
+    first = members.join(leaders, "token").where((F.col("a") != F.col("b")) & may_link("a", "b")).select("a", "b").distinct()
+    first = saved(compared(first, keys, tokens), "compared-with-leaders")
+    links = first.where(may_link("a", "b", F.col("overlap")))
     roots = connected_components(links)
 
-    placed = postings.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("token", "set_id", F.coalesce("root", "set_id").alias("root"))
-    open_keys = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("token")
-    open_postings = saved(placed.join(open_keys, "token", "left_semi"), "open-postings")
-    other = open_postings.select("token", F.col("set_id").alias("b"), F.col("root").alias("b_root"))
-    across = (open_postings.withColumnRenamed("set_id", "a").join(other, "token").where("a < b and root <> b_root").select("a", "b").distinct())
-    roots = connected_components(links.unionByName(linked(across, keys, tokens)))
+    # Of the leaders that a set was compared with, the most typical one; a set without any leads itself.
+    leader = (first.join(keys.select(F.col("set_id").alias("a"), "typical"), "a").groupBy(F.col("b").alias("set_id"))
+              .agg(F.max(F.struct("typical", F.col("a").alias("id"), "overlap")).alias("leader")))
+    state = saved(keys.select("set_id").join(leader, "set_id", "left").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                  .select("set_id", F.coalesce("root", "set_id").alias("root"), F.coalesce("leader.id", "set_id").alias("leader"), F.col("leader.overlap").alias("overlap")), "set-states")
+    placed = (postings.drop("typical").join(keys.select("set_id", "rare"), "set_id").join(state, "set_id").withColumn("with_leader", F.least(F.coalesce("overlap", "common"), "common")).drop("overlap"))
+    unfinished = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("token")
+    placed = saved(placed.join(unfinished, "token", "left_semi"), "unfinished-postings")
+    # A pair with several keys in common counts at the lowest of them only.
+    once = F.col("token") == F.array_min(F.array_intersect("a_rare", "b_rare"))
+    across = (_side(placed, "a").join(_side(placed, "b"), "token")
+              .where((F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & may_link("a", "b", most_in_common("a", "b")) & once).select("a", "b"))
+    roots = connected_components(links.unionByName(compared(across, keys, tokens).where(may_link("a", "b", F.col("overlap")))))
 
     members = rows.select("row_key", "doc_id", "n", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     members = saved(members, "members")
