@@ -37,9 +37,14 @@ def small_enough(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hint_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast narrow rows when a count proves that they are few; else leave a shuffled join."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
+def hint_small(df: DataFrame, max_rows: int = 2_000_000, weight: Column | None = None) -> DataFrame:
+    """Broadcast rows when a count proves that they are few; else leave a join that is shuffled or sized by Spark.
+
+    For rows that hold arrays, ``weight`` gives the number of a row's entries, and ``max_rows`` bounds their sum.
+    """
+    if weight is None:
+        return F.broadcast(df) if small_enough(df, max_rows) else df
+    return F.broadcast(df) if (df.agg(F.sum(weight).alias("n")).first()["n"] or 0) <= max_rows else df
 
 
 def binary_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -80,5 +80,5 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "d
     hit = F.col("spans").isNotNull()
     columns = [F.when(hit, F.array_join("kept", "\n")).otherwise(text).alias(c) if c == text_col else F.col("doc")[c].alias(c)
                for c in docs.columns if c != "lines_removed"]
-    return (keyed.join(hint_small(spans, 200_000), "row_key", "left").withColumn("kept", F.when(hit, kept))
+    return (keyed.join(hint_small(spans, 500_000, F.size("spans")), "row_key", "left").withColumn("kept", F.when(hit, kept))
             .select(*columns, F.when(hit, F.size(lines) - F.size("kept")).otherwise(0).alias("lines_removed")))

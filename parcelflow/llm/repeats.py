@@ -125,7 +125,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     prints = saved(found.groupBy("print").count().where("count > 1").select("print"), "repeated-anchors")
     wanted = saved(found.join(hint_small(prints, 500_000), "print", "left_semi")
                    .groupBy("row_key").agg(F.collect_set(F.struct("print", "at", "first", "last")).alias("found")), "wanted-anchors")
-    contexts = saved(keyed.join(hint_small(wanted, 100_000), "row_key")
+    contexts = saved(keyed.join(hint_small(wanted, 300_000, F.size("found")), "row_key")
                      .select("row_key", F.explode(_context_udf(length)("text", "found")).alias("c")).select("row_key", "c.*")
                      .withColumn("context", F.xxhash64("shift", "starts", "bytes")), "contexts")
 
@@ -197,7 +197,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     spans = saved(repeated_spans(docs, length, id_col, text_col), "repeated-spans")
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), row_key(F.col(id_col), F.col(text_col)).alias("row_key"))
-            .join(hint_small(spans, 100_000), "row_key", "left"))
+            .join(hint_small(spans, 500_000, F.size("spans")), "row_key", "left"))
     plain = F.struct(text.cast("binary").alias("kept"), F.array().cast("array<struct<first:long,end:long>>").alias("removed"))
     whole = rows.where(F.col("spans").isNull()).withColumn("c", plain)
     cut = rows.where(F.col("spans").isNotNull()).withColumn("c", _cutter()(F.col("text"), F.col("spans")))

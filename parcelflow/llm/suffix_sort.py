@@ -96,8 +96,11 @@ def repeated_starts(strings: list[bytes], wanted: list[int], depth: int) -> list
         starts.append(np.arange(base, stop))
     order = sort_suffixes(data, np.concatenate(starts), falling, depth)
     order = order[counts[order]]
-    places = order.tolist()
-    same = np.array([data[a:a + depth] == data[b:b + depth] for a, b in zip(places, places[1:])], dtype=bool)
+    # Most neighbours differ early: only those with equal first words are compared in full.
+    words = np.ndarray(len(data), dtype="u8", buffer=data + bytes(8), strides=(1,))[order]
+    same = words[1:] == words[:-1] if depth >= 8 else np.ones(max(0, len(order) - 1), bool)
+    alike = np.flatnonzero(same)
+    same[alike] = [data[a:a + depth] == data[b:b + depth] for a, b in zip(order[alike].tolist(), order[alike + 1].tolist())]
     hit = np.zeros(len(data), bool)
     if len(order):
         hit[order[np.r_[same, False] | np.r_[False, same]]] = True
