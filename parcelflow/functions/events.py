@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from parcelflow.schemas import (DOUBLE_EVENT_FIELDS, EVENT_FIELD_NAMES, EVENT_SCHEMA,
                                 ON_TIME_STATUS)
@@ -14,20 +15,23 @@ EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def parsed_event(value_text: Column) -> Column:
-    """Parse a JSON text against the fixed 27-field event schema.
+    """Parse a JSON text against the fixed 27-field event schema: an array of one event, or of none.
 
-    A field that does not fit its type is null while the other fields
-    survive; unknown keys are ignored; an empty text gives a null struct.
+    The text is read as the only element of an array, so text after the
+    object, several objects and single-quoted names make it invalid.  A field that
+    does not fit its type is null while the other fields survive; unknown
+    keys are ignored.
     """
-    return F.from_json(value_text, EVENT_SCHEMA)
+    elements = F.from_json(F.concat(F.lit("["), value_text, F.lit("]")), ArrayType(EVENT_SCHEMA), {"allowSingleQuotes": "false"})
+    return F.flatten(F.filter(F.array(elements), lambda found: F.size(found) == 1))
 
 
 def event_column_sql() -> list[str]:
-    """The 27 typed event columns as SQL, NaN numbers as null (for ``selectExpr``)."""
+    """The 27 typed event columns as SQL, numbers that are not finite as null (for ``selectExpr``)."""
     out = []
     for name in EVENT_FIELD_NAMES:
         if name in DOUBLE_EVENT_FIELDS:
-            out.append(f"nanvl(`{name}`, CAST(NULL AS DOUBLE)) AS `{name}`")
+            out.append(f"CASE WHEN abs(`{name}`) < double('Infinity') THEN `{name}` END AS `{name}`")
         else:
             out.append(f"`{name}`")
     return out

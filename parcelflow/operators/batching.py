@@ -37,31 +37,8 @@ def batch_ranges(batch_log: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> Dat
                     .alias("bucket")))
 
 
-_SIZE_CACHE: dict[tuple, int] = {}
-_SIZE_CACHE_ENTRIES = 64
-
-
 def exploded_rows(batch_log: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> int:
-    """Rows the exploded log will have, computed without exploding it.
-
-    The count is remembered for the same plan over the same input files, so
-    reports sharing one offset log check its size once per session.
-    """
-    try:
-        key = (batch_log.semanticHash(), tuple(sorted(batch_log.inputFiles())), width)
-    except Exception:
-        key = None
-    if key is not None and key in _SIZE_CACHE:
-        return _SIZE_CACHE[key]
-    n = _count_exploded(batch_log, width)
-    if key is not None and key[1]:
-        if len(_SIZE_CACHE) >= _SIZE_CACHE_ENTRIES:
-            _SIZE_CACHE.pop(next(iter(_SIZE_CACHE)))
-        _SIZE_CACHE[key] = n
-    return n
-
-
-def _count_exploded(batch_log: DataFrame, width: int) -> int:
+    """Rows the exploded log will have, computed without exploding it."""
     row = (batch_log.where(F.col("end_offset") > F.col("start_offset"))
            .agg(F.sum(F.expr(f"(end_offset - 1) div {int(width)} - start_offset div {int(width)} + 1"))
                 .alias("n"))
@@ -76,23 +53,19 @@ def assign_batches(messages: DataFrame, batch_log: DataFrame,
     """Messages inside a logged batch, with ``batch_id`` and ``batch_ts``.
 
     Messages outside every range (appended after the stream stopped) are
-    left out, or kept with null batch columns when ``how="left"``.  Rows
-    equal in every column are copies; when the log is joined by shuffle
-    they are removed before it.  Ranges of one partition do not overlap, so a message gets at
-    most one batch.
+    left out, or kept with null batch columns when ``how="left"``.  Ranges
+    of one partition do not overlap, so a message gets at most one batch.
+    Copies of a message all stay, whichever way the log is joined.
     """
     ranges = batch_ranges(batch_log, width)
     if exploded_rows(batch_log, width) <= broadcast_limit:
         ranges = F.broadcast(ranges)
-        msgs = messages
     else:
         # Too large to ship everywhere: a sort-merge join on the bucketed
         # key, never an automatic broadcast from an underestimated size.
-        # Copies of a message are collapsed map-side first, so a message
-        # copied many times cannot make its bucket a hot join partition.
+        # A bucket that copies make hot is split by adaptive execution.
         ranges = ranges.hint("merge")
-        msgs = messages.distinct()
-    msgs = msgs.withColumn("bucket", offset_bucket("offset", width))
+    msgs = messages.withColumn("bucket", offset_bucket("offset", width))
     cond = ((msgs["topic"] == ranges["topic"]) & (msgs["partition"] == ranges["partition"])
             & (msgs["bucket"] == ranges["bucket"])
             & (msgs["offset"] >= ranges["start_offset"]) & (msgs["offset"] < ranges["end_offset"]))

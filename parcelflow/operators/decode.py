@@ -44,7 +44,7 @@ def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     fields.  ``keep`` names extra input columns carried through (batch ids).
 
     The JSON value is parsed exactly once per message.  The parsed struct
-    is unpacked by ``inline`` over a one-element array: a ``Generate``
+    is unpacked by ``inline_outer`` from its one-element array: a ``Generate``
     node, which predicates on its output cannot be pushed beneath.
     Without it the optimizer pushes filters on event fields below the
     de-duplication and rewrites the single parse into one pruned parse per
@@ -61,7 +61,7 @@ def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     # A valid JSON value that is not an object (an array, a scalar, null)
     # must not yield fields.
     event = F.when(F.col("raw_value").rlike(_OBJECT_START), parsed_event(F.col("raw_value")))
-    unpacked = base.select("*", F.inline(F.array(event)))
+    unpacked = base.select("*", F.inline_outer(event))
     return unpacked.selectExpr(
         "kafka_key", "raw_value", "topic", "`partition`", "`offset`", "kafka_timestamp",
         *[f"`{k}`" for k in keep], *event_column_sql())
@@ -108,7 +108,9 @@ def quarantine_reason(decoded_value: F.Column | None = None) -> F.Column:
     ``no_fields``: an object none of whose 27 fields survives typing.
     """
     raw = F.col("raw_value") if decoded_value is None else decoded_value
-    valid = F.try_parse_json(F.regexp_replace(raw, _NON_FINITE, "$1null")).isNotNull()
+    # As the only element of an array, like the event parser reads it.
+    elements = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(raw, _NON_FINITE, "$1null"), F.lit("]")))
+    valid = F.coalesce(F.size(F.try_variant_get(elements, "$", "array<variant>")) == 1, F.lit(False))
     is_object = raw.rlike(_OBJECT_START)
     return (F.when(raw.isNull(), F.lit("null_value"))
             .when(has_any_event_field(), F.lit(None))

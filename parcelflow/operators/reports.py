@@ -73,7 +73,7 @@ def top_categories(category_analytics: DataFrame, k: int = 20) -> DataFrame:
            .agg(F.sum("total_shipments").alias("total_shipments"),
                 F.sum("total_sales").cast(MONEY_TYPE).alias("total_sales"),
                 F.avg("avg_quantity").alias("avg_quantity"),
-                F.avg("avg_price").cast("double").alias("avg_price")))
+                F.avg(F.col("avg_price").cast("double")).alias("avg_price")))
     return _top_sales(agg, k)
 
 
@@ -95,7 +95,7 @@ def top_categories_weighted(events: DataFrame, k: int = 20) -> DataFrame:
            .agg(F.sum("n").alias("total_shipments"),
                 F.sum("sales").cast(MONEY_TYPE).alias("total_sales"),
                 F.try_divide(F.sum("qty_sum").cast("double"), F.sum("qty_n")).alias("avg_quantity"),
-                F.try_divide(F.sum("price_sum"), F.sum("price_n")).cast("double").alias("avg_price")))
+                F.try_divide(F.sum("price_sum").cast("double"), F.sum("price_n")).alias("avg_price")))
     return _top_sales(agg, k)
 
 
