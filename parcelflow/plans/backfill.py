@@ -9,21 +9,52 @@ backfill twice leaves the tables unchanged.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelflow.operators.batching import assign_batches
 from parcelflow.operators.decode import ENVELOPE_COLUMNS
-from parcelflow.plans.outputs import rows_written, write_outputs
+from parcelflow.plans.outputs import SUMMARY_TABLES, rows_written, write_outputs
+from parcelflow.schemas import TABLE_SCHEMAS
 from parcelflow.session import new_work_dir
+from parcelflow.sources.stores import table_path
 from parcelflow.sources.tables import read_batch_log, read_messages
 
 
+def stored_files(spark: SparkSession, root: str, names: list[str], batch_ids: list[int]) -> set[tuple[str, int, str]]:
+    """The files that hold rows of these batches: (table, batch, path)."""
+    found = set()
+    for name in names:
+        try:
+            table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            continue
+        files = table.where(F.col("batch_id").isin(batch_ids)).select("batch_id", "_metadata.file_path").distinct()
+        found |= {(name, r["batch_id"], r["file_path"]) for r in files.collect()}
+    return found
+
+
 def run_backfill(spark: SparkSession, messages: DataFrame, batch_log: DataFrame, root: str,
                  tables: list[str] | None = None) -> DataFrame:
-    """Write all outputs of every logged batch under ``root``; return rows per table and batch."""
+    """Write all outputs of every logged batch under ``root``; return rows per table and batch.
+
+    Batches outside the log stay as they are.  A table that no longer has
+    rows for a recomputed batch loses its old ones.
+    """
+    ids = sorted(r["batch_id"] for r in batch_log.select("batch_id").distinct().collect())
+    names = ["raw_events", "shipments", "quarantine", "table_quarantine", *(SUMMARY_TABLES if tables is None else tables)]
+    before = stored_files(spark, root, names, ids)
     labelled = assign_batches(messages.select(*ENVELOPE_COLUMNS), batch_log)
-    write_outputs(spark, labelled, root, batch_ids=None, tables=tables, isolate_failures=False)
-    return rows_written(spark, root)
+    write_outputs(spark, labelled, root, batch_ids=ids, tables=tables, isolate_failures=False)
+    if before:
+        # Writing a batch replaces its files, so a file that is still there belongs to a batch without rows.
+        for name, batch in sorted({(name, batch) for name, batch, _ in before & stored_files(spark, root, names, ids)}):
+            empty = spark.createDataFrame([], TABLE_SCHEMAS[name]).drop("batch_id")
+            empty.write.mode("overwrite").parquet(f"{table_path(root, name)}/batch_id={batch}")
+    return rows_written(spark, root).where(F.col("batch_id").isin(ids))
 
 
 def batch_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
