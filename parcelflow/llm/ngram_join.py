@@ -175,7 +175,7 @@ def one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     members = saved(similar_components(docs, id_col, text_col), "components")
     # Only components of several rows decide anything; a row that is alone stays without a look-up.
-    groups = (members.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("best"), F.count("*").alias("n"))
+    groups = (members.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("best"), F.count("*").alias("n"))
               .where("n > 1"))
     leave = (members.where("n_shingles > 0").join(groups, members["component_id"].eqNullSafe(groups["component_id"]))
              .where(F.col("row_key") != F.col("best.row_key")).select("row_key").distinct())
