@@ -14,6 +14,8 @@ from parcelflow.llm.shingles import shingle_sets
 
 #: Linked when 100 * intersection >= 75 * union.
 PERCENT = 75
+#: Heads hold 48 bits of each token: fewer bytes to shuffle, and a collision only makes a set look more promising.
+HEAD_BITS = 48
 
 
 def common_at_least(n):
@@ -37,7 +39,7 @@ def _heads(texts: pa.Array) -> pa.Array:
     inside = np.arange(len(values)) - np.repeat(bounds[:-1], sizes) < np.repeat(heads, sizes)
     raw = memoryview(values).cast("B") if len(values) else b""
     keys = np.array([xxhash.xxh3_64_intdigest(raw[8 * a:8 * b], seed=b - a) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], dtype=np.uint64)
-    head = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(heads)], pa.int32()), pa.array(values[inside].view(np.int64)))
+    head = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(heads)], pa.int32()), pa.array((values[inside] >> np.uint64(64 - HEAD_BITS)).view(np.int64)))
     return pa.StructArray.from_arrays([pa.array(sizes), pa.array(keys.view(np.int64)), head], ["n", "set_id", "head"])
 
 
@@ -56,9 +58,10 @@ def _tokens_with_count(sets: DataFrame, column: str) -> DataFrame:
 def promising(sets: DataFrame) -> DataFrame:
     """The ids of the sets whose heads have enough tokens in common with other heads for a link."""
     least = F.floor(F.ceil(F.col("n") * PERCENT / 100) / 8) + 1
-    counted = sets.select("set_id", F.explode("head").alias("token"))
+    # Row numbers stand for the sets here: unlike the hashed ids, they compress well in the shuffle.
+    counted = sets.select("row", F.explode("head").alias("token"))
     common = counted.groupBy("token").agg(F.count("*").alias("df")).where("df > 1").select("token")
-    return (counted.join(common, "token").groupBy("set_id").agg(F.count("*").alias("common")).join(sets.select("set_id", "n"), "set_id")
+    return (counted.join(common, "token").groupBy("row").agg(F.count("*").alias("common")).join(sets.select("row", "set_id", "n"), "row")
             .where(F.col("common") >= least).select("set_id"))
 
 
@@ -130,7 +133,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                  .select("row", "doc_id", "row_key", "s.*"), "shingle-heads")
     copies = saved(rows.where("n > 0").groupBy("set_id").agg(F.min("row").alias("first"), F.count("*").alias("copies")).where("copies > 1"), "equal-sets")
     sets = (rows.where("n > 0").join(hint_small(copies.select("set_id", "first"), 500_000), "set_id", "left")
-            .where(F.col("first").isNull() | (F.col("first") == F.col("row"))).select("set_id", "row_key", "n", "head"))
+            .where(F.col("first").isNull() | (F.col("first") == F.col("row"))).select("row", "set_id", "row_key", "n", "head"))
     chosen = saved(sets.select("set_id", "row_key", "n").join(promising(sets), "set_id"), "promising-sets")
     tokens = saved(docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row_key"), F.col(text_col).alias("text"))
                    .join(hint_small(chosen, 500_000), "row_key").select("set_id", "n", F.arrow_udf(_tokens, "array<long>")("text").alias("tokens"))
