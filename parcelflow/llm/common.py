@@ -24,6 +24,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs.
+
+    It deletes them when the driver collects garbage, which a driver with
+    memory to spare seldom does; until then they fill the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def row_key(doc_id: Column, text: Column) -> Column:
     """A 64-bit key of a row's id and text, equal only for repeated rows (up to hash collisions).
 

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.common import hint_small, row_key, saved
+from parcelflow.llm.common import free_shuffles, hint_small, row_key, saved
 from parcelflow.llm.components import connected_components
 from parcelflow.llm.shingles import shingle_sets
 
@@ -60,7 +60,8 @@ def promising(sets: DataFrame) -> DataFrame:
     least = F.floor(F.ceil(F.col("n") * PERCENT / 100) / 8) + 1
     # Row numbers stand for the sets here: unlike the hashed ids, they compress well in the shuffle.
     counted = sets.select("row", F.explode("head").alias("token"))
-    common = counted.groupBy("token").agg(F.count("*").alias("df")).where("df > 1").select("token")
+    common = saved(counted.groupBy("token").agg(F.count("*").alias("df")).where("df > 1").select("token"), "common-tokens")
+    free_shuffles(sets.sparkSession)
     return (counted.join(common, "token").groupBy("row").agg(F.count("*").alias("common")).join(sets.select("row", "set_id", "n"), "row")
             .where(F.col("common") >= least).select("set_id"))
 
@@ -135,6 +136,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = (rows.where("n > 0").join(hint_small(copies.select("set_id", "first"), 500_000), "set_id", "left")
             .where(F.col("first").isNull() | (F.col("first") == F.col("row"))).select("row", "set_id", "row_key", "n", "head"))
     chosen = saved(sets.select("set_id", "row_key", "n").join(promising(sets), "set_id"), "promising-sets")
+    free_shuffles(docs.sparkSession)
     tokens = saved(docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row_key"), F.col(text_col).alias("text"))
                    .join(hint_small(chosen, 500_000), "row_key").select("set_id", "n", F.arrow_udf(_tokens, "array<long>")("text").alias("tokens"))
                    .dropDuplicates(["set_id"]), "promising-tokens")
@@ -154,9 +156,11 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
               .agg(F.max(F.struct("typical", F.col("a").alias("id"), "overlap")).alias("leader")))
     state = saved(keys.select("set_id").join(leader, "set_id", "left").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
                   .select("set_id", F.coalesce("root", "set_id").alias("root"), F.coalesce("leader.id", "set_id").alias("leader"), F.col("leader.overlap").alias("overlap")), "set-states")
-    placed = (postings.drop("typical").join(keys.select("set_id", "rare"), "set_id").join(state, "set_id").withColumn("with_leader", F.least(F.coalesce("overlap", "common"), "common")).drop("overlap"))
+    placed = postings.drop("typical").join(state, "set_id").withColumn("with_leader", F.least(F.coalesce("overlap", "common"), "common")).drop("overlap")
     unfinished = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("token")
-    placed = saved(placed.join(unfinished, "token", "left_semi"), "unfinished-postings")
+    # The long key lists join last, when only the keys that still matter are left.
+    placed = saved(placed.join(unfinished, "token", "left_semi"), "unfinished-postings").join(keys.select("set_id", "rare"), "set_id")
+    free_shuffles(docs.sparkSession)
     # A pair with several keys in common counts at the lowest of them only.
     once = F.col("token") == F.array_min(F.array_intersect("a_rare", "b_rare"))
     across = (_side(placed, "a").join(_side(placed, "b"), "token")
