@@ -4,6 +4,7 @@
     python -m parcelflow report carrier_rollup --store DIR    (from stored summaries)
     python -m parcelflow backfill --data DIR --out DIR
     python -m parcelflow ingest --data DIR --out DIR          (or --csv PATH)
+    python -m parcelflow publish --data DIR --out DIR (--topic FOLDER | --kafka HOST:PORT)
     python -m parcelflow stream --topic FOLDER --out DIR --checkpoint DIR [--log DIR]
     python -m parcelflow stream --kafka HOST:PORT --out DIR --checkpoint DIR
 
@@ -21,7 +22,8 @@ from pyspark.sql import SparkSession
 from parcelflow.plans import backfill, ingest, stored
 from parcelflow.plans import tables as jobs
 from parcelflow.session import configure, local_session
-from parcelflow.sources.tables import read_batch_log
+from parcelflow.sources.csv_files import read_order_item_csv
+from parcelflow.sources.tables import read_batch_log, read_order_items
 from parcelflow.sources.topic import read_topic_stream
 from parcelflow.streaming import fanout
 
@@ -64,6 +66,14 @@ def main(argv: list[str] | None = None) -> int:
     src.add_argument("--data")
     src.add_argument("--csv")
     ing.add_argument("--out", required=True)
+    pub = sub.add_parser("publish", help="publish the order-item export to the topic; rejects and counts go to --out")
+    exported = pub.add_mutually_exclusive_group(required=True)
+    exported.add_argument("--data")
+    exported.add_argument("--csv")
+    to = pub.add_mutually_exclusive_group(required=True)
+    to.add_argument("--topic", help="envelope folder")
+    to.add_argument("--kafka", help="bootstrap servers")
+    pub.add_argument("--out", required=True)
     st = sub.add_parser("stream", help="run the stream job until the topic is drained")
     topic = st.add_mutually_exclusive_group(required=True)
     topic.add_argument("--topic", help="envelope folder")
@@ -92,6 +102,9 @@ def main(argv: list[str] | None = None) -> int:
         else:
             ingest.order_item_ingest(spark, args.data, args.out)
         spark.read.parquet(f"{args.out}/accounting").show()
+    elif args.command == "publish":
+        items = read_order_item_csv(spark, args.csv) if args.csv else read_order_items(spark, args.data)
+        ingest.run_publish(spark, items, args.topic, args.out, bootstrap_servers=args.kafka).show()
     elif args.command == "stream":
         stream = read_topic_stream(spark, args.topic, bootstrap_servers=args.kafka,
                                    max_offsets_per_trigger=args.max_offsets,

@@ -77,15 +77,19 @@ def events(messages: DataFrame) -> DataFrame:
     return usable(decode_events(distinct_messages(messages)))
 
 
-def batched_events(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
+def batched_events(messages: DataFrame, batch_log: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Usable events of logged batches, with ``batch_id`` and ``batch_ts``.
 
     Batches are assigned before copies are removed, so messages the stream
-    never consumed are dropped before any shuffle.
+    never consumed are dropped before any shuffle.  With ``fields`` the
+    messages are parsed first, and only those event fields and the message's
+    position are shuffled to remove copies; without, the whole payload is.
     """
-    labelled = assign_batches(messages.select(*ENVELOPE_COLUMNS), batch_log, keep_bucket=True)
-    unique = remove_copies(labelled).drop("bucket")
-    return usable(decode_events(unique, keep=["batch_id", "batch_ts"]))
+    if fields is None:
+        return usable(batched_messages(messages, batch_log))
+    labelled = assign_batches(messages.select(*ENVELOPE_COLUMNS), batch_log)
+    events = usable(decode_events(labelled, keep=["batch_id", "batch_ts"]))
+    return remove_copies(events.select("topic", "partition", "offset", "batch_id", "batch_ts", *fields))
 
 
 def batched_messages(messages: DataFrame, batch_log: DataFrame) -> DataFrame:

@@ -78,21 +78,22 @@ def ingest_csv(spark: SparkSession, csv_path: str, root: str) -> DataFrame:
     return run_ingest(spark, read_order_item_csv(spark, csv_path), root)
 
 
-def run_publish(spark: SparkSession, order_items: DataFrame, target: str, **sink_options) -> DataFrame:
-    """Publish each accepted row as one JSON event; rejects are kept beside the topic.
+def run_publish(spark: SparkSession, order_items: DataFrame, target: str, root: str, **sink_options) -> DataFrame:
+    """Publish each accepted row as one JSON event to ``target``.
 
-    Returns the accounting row (total, accepted, rejected).
+    The rows are classified once: ``root`` keeps the accepted events, the
+    rejected rows with their reason, and the accounting (total, accepted,
+    rejected), which is returned as stored.
     """
-    classified = ingest.classify(order_items)
-    events = classified.where(F.col("reason_column").isNull()).select(*ingest.event_fields())
-    publish(ingest.encode_events(events), target, **sink_options)
-    return ingest.ingest_accounting(order_items)
+    accepted = run_ingest(spark, order_items, root)
+    publish(ingest.encode_events(accepted), target, **sink_options)
+    return spark.read.parquet(f"{root}/accounting")
 
 
-def topic_sink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def topic_sink(spark: SparkSession, data_dir: str, target: str | None = None, root: str | None = None) -> DataFrame:
     """Publish the export's accepted events to an envelope folder and read the messages back."""
     target = target or new_work_dir(spark, "topic")
-    run_publish(spark, read_order_items(spark, data_dir), target)
+    run_publish(spark, read_order_items(spark, data_dir), target, root or new_work_dir(spark, "publish"))
     return read_envelopes(spark, target).select("key", "value", "topic", "partition", "offset", "timestamp")
 
 

@@ -43,8 +43,9 @@ def document_sink(spark: SparkSession, data_dir: str, root: str | None = None,
 
 
 def write_relational(events: DataFrame, root: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Write the eight relational tables for the given batches (refused rows left out).
+    """Write the eight relational tables for the given batches, money rounded to cents.
 
+    Rows that a table refuses go to the quarantine table with the reason.
     The events are kept materialised while the tables are written as
     concurrent jobs; the first failing write fails the call.
     """
@@ -52,7 +53,7 @@ def write_relational(events: DataFrame, root: str, fmt: str = "parquet", options
     try:
         frames = {name: (records.delayed_shipments(events) if name == "delayed_shipments"
                          else summaries.LEVEL_ONE[name](events)) for name in RELATIONAL_TABLES}
-        write_many(frames, root, fmt, options)
+        write_many(frames | {"table_quarantine": refused_rows(events)}, root, fmt, options)
     finally:
         events.unpersist()
 
@@ -140,9 +141,10 @@ def shipment_archive(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def table_contract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Refused rows of every table, written to the quarantine table and read back."""
-    stored = _store(spark, "table_quarantine", refused_rows(from_tables.batched_events(spark, data_dir)), root)
-    return stored.select("table_name", "partition", "offset", "reason")
+    """Write what every table accepts and, to the quarantine table, what it refuses; return the latter as stored."""
+    root = root or new_work_dir(spark, "table-contract")
+    write_relational(from_tables.batched_events(spark, data_dir), root)
+    return read_stored(spark, root, "table_quarantine").select("table_name", "partition", "offset", "reason")
 
 
 def quarantine_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

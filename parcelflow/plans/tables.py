@@ -8,7 +8,10 @@ caller decides whether to write, show or count the result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelflow.operators import analytics, decode, records, reports, risk_model, summaries
 from parcelflow.operators.contract import refused_rows
@@ -17,9 +20,49 @@ from parcelflow.session import new_work_dir
 from parcelflow.sources.tables import read_batch_log, read_messages
 
 
-def batched_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable events of every logged batch, labelled with batch id and clock."""
-    return decode.batched_events(read_messages(spark, data_dir), read_batch_log(spark, data_dir))
+# The event fields each per-batch table reads; no others are shuffled for it.
+_BATCH_FIELDS = ["delivery_status", "late_delivery_risk", "days_for_shipping_real", "sales"]
+_MODE_FIELDS = ["shipping_mode", "late_delivery_risk", "days_for_shipping_real", "sales"]
+_CATEGORY_FIELDS = ["category_name", "order_item_quantity", "product_price", "sales"]
+FIELDS_READ = {
+    "shipment_stats": _BATCH_FIELDS,
+    "hourly_shipments": _BATCH_FIELDS,
+    "carrier_performance": _MODE_FIELDS,
+    "shipping_mode_stats": _MODE_FIELDS,
+    "carrier_aggregations": _MODE_FIELDS,
+    "category_analytics": _CATEGORY_FIELDS,
+    "category_aggregations": _CATEGORY_FIELDS,
+    "city_stats": ["customer_city", "customer_state", "customer_country", "days_for_shipping_real", "sales"],
+    "route_analytics": ["order_city", "customer_city", "days_for_shipping_real", "sales"],
+}
+
+
+def batched_events(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """Usable events of every logged batch, labelled with batch id and clock; all fields by default."""
+    return decode.batched_events(read_messages(spark, data_dir), read_batch_log(spark, data_dir), fields)
+
+
+def _from_newest_batches(spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame], rows: int,
+                         fields: list[str] | None = None, batches: int = 4) -> DataFrame:
+    """``build`` over the events of the newest batches that together give ``rows`` rows.
+
+    The search starts with the newest few batches of the offset log and goes
+    further back only while they give too few rows, in the end to all of them.  Only
+    messages from the first offset of those batches on are read.
+    """
+    messages, log = read_messages(spark, data_dir), read_batch_log(spark, data_dir)
+    clock = F.unix_micros("planned_at")
+    clocks = log.where("end_offset > start_offset and planned_at is not null").select(clock.alias("clock")).distinct()
+    while True:
+        newest = clocks.orderBy(F.col("clock").desc()).limit(batches).agg(F.count("*").alias("n"), F.min("clock").alias("since")).first()
+        if newest["n"] < batches:
+            return build(decode.batched_events(messages, log, fields))
+        recent = log.where((clock >= newest["since"]) & (F.col("end_offset") > F.col("start_offset")))
+        first = recent.agg(F.min("start_offset")).first()[0]
+        found = build(decode.batched_events(messages.where(F.col("offset") >= first), recent, fields))
+        if found.limit(rows).count() >= rows:
+            return found
+        batches *= 8
 
 
 def batched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +96,7 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _level_one(name):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return summaries.LEVEL_ONE[name](batched_events(spark, data_dir))
+        return summaries.LEVEL_ONE[name](batched_events(spark, data_dir, FIELDS_READ[name]))
     job.__name__ = name
     job.__doc__ = f"The {name} table for every logged batch."
     return job
@@ -72,12 +115,12 @@ category_aggregations = _level_one("category_aggregations")
 
 def hourly_shipments_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and hour of the events' own clock: count and sales in cents."""
-    return summaries.hourly_shipments_event_time(batched_events(spark, data_dir))
+    return summaries.hourly_shipments_event_time(batched_events(spark, data_dir, ["timestamp", "sales"]))
 
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: events archived and late items alerted."""
-    return summaries.batch_row_counts(batched_events(spark, data_dir))
+    return summaries.batch_row_counts(batched_events(spark, data_dir, ["late_delivery_risk"]))
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +147,8 @@ def table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals row of the newest batch, or zeros."""
-    return reports.latest_stats(shipment_stats(spark, data_dir))
+    return reports.latest_stats(
+        _from_newest_batches(spark, data_dir, summaries.shipment_stats, 1, FIELDS_READ["shipment_stats"]))
 
 
 def carrier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +158,7 @@ def carrier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_rollup_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier report with event-level means."""
-    return reports.carrier_rollup_weighted(batched_events(spark, data_dir))
+    return reports.carrier_rollup_weighted(batched_events(spark, data_dir, _MODE_FIELDS))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +168,7 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 categories with event-level mean quantity and price."""
-    return reports.top_categories_weighted(batched_events(spark, data_dir))
+    return reports.top_categories_weighted(batched_events(spark, data_dir, _CATEGORY_FIELDS))
 
 
 def kpi_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,12 +213,12 @@ def route_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_shipments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most recently archived events."""
-    return reports.recent_shipments(shipment_archive(spark, data_dir), k)
+    return reports.recent_shipments(_from_newest_batches(spark, data_dir, records.shipment_archive, k), k)
 
 
 def recent_delayed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most recently detected late items."""
-    return reports.recent_delayed(delayed_shipments(spark, data_dir), k)
+    return reports.recent_delayed(_from_newest_batches(spark, data_dir, records.delayed_shipments, k), k)
 
 
 def shipment_detail(spark: SparkSession, data_dir: str, shipment_id: str | None = None) -> DataFrame:
@@ -186,7 +230,8 @@ def shipment_detail(spark: SparkSession, data_dir: str, shipment_id: str | None
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest batch totals and shares with the number of active carriers."""
-    return reports.dashboard_kpis(batched_events(spark, data_dir))
+    return reports.dashboard_kpis(batched_events(
+        spark, data_dir, ["shipping_mode", "delivery_status", "late_delivery_risk"]))
 
 
 def stream_live_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,17 +243,18 @@ def stream_live_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_over_schedule_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late items per mode with mean real days and days over schedule."""
-    return analytics.days_over_schedule_by_carrier(batched_events(spark, data_dir))
+    return analytics.days_over_schedule_by_carrier(batched_events(
+        spark, data_dir, ["shipping_mode", "late_delivery_risk", "days_for_shipping_real", "days_for_shipment_scheduled"]))
 
 
 def order_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order items rolled up to orders."""
-    return analytics.order_level_rollup(batched_events(spark, data_dir))
+    return analytics.order_level_rollup(batched_events(spark, data_dir, ["order_id", "sales", "late_delivery_risk"]))
 
 
 def status_mix_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per mode and delivery status with the share of the mode."""
-    return analytics.status_mix_by_carrier(batched_events(spark, data_dir))
+    return analytics.status_mix_by_carrier(batched_events(spark, data_dir, ["shipping_mode", "delivery_status"]))
 
 
 def late_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,17 +274,18 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_days_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of real days per mode."""
-    return analytics.delivery_days_percentiles(batched_events(spark, data_dir))
+    return analytics.delivery_days_percentiles(batched_events(
+        spark, data_dir, ["shipping_mode", "days_for_shipping_real"]))
 
 
 def distinct_orders_per_carrier_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct orders per mode."""
-    return analytics.distinct_orders_per_carrier(batched_events(spark, data_dir))
+    return analytics.distinct_orders_per_carrier(batched_events(spark, data_dir, ["shipping_mode", "order_id"]))
 
 
 def top_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most shipped products."""
-    return analytics.top_products(batched_events(spark, data_dir))
+    return analytics.top_products(batched_events(spark, data_dir, ["product_name"]))
 
 
 def stream_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,9 +306,10 @@ def late_delivery_risk_model(spark: SparkSession, data_dir: str, model_path: str
 
 def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier: late, not-late and on-time shares under honest names."""
-    return analytics.carrier_punctuality(batched_events(spark, data_dir))
+    return analytics.carrier_punctuality(batched_events(
+        spark, data_dir, ["shipping_mode", "late_delivery_risk", "delivery_status"]))
 
 
 def category_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: events, late items and the late share."""
-    return analytics.category_late_rate(batched_events(spark, data_dir))
+    return analytics.category_late_rate(batched_events(spark, data_dir, ["category_name", "late_delivery_risk"]))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.operators import decode, ingest
-from parcelflow.plans.ingest import topic_sink
+from parcelflow.plans.ingest import run_publish, topic_sink
 from parcelflow.schemas import ENVELOPE_SCHEMA, EVENT_FIELD_NAMES, ORDER_ITEM_COLUMNS, ORDER_ITEM_SCHEMA
 from parcelflow.sources.csv_files import read_order_item_csv, write_order_item_csv
 from parcelflow.sources.tables import read_order_items
@@ -102,3 +102,11 @@ def test_publish_to_folder_and_read_back(spark, sf0001, workdir):
     assert messages.select("partition", "offset").distinct().count() == accepted
     assert decode.events(messages.withColumn("timestampType", F.lit(0))
                          .select(*ENVELOPE_SCHEMA.fieldNames())).count() == accepted
+
+
+def test_publishing_keeps_rejects_and_counts(spark, workdir):
+    items = _items(spark, [{}, {"sales": "$12.00"}, {}])
+    counts = run_publish(spark, items, f"{workdir}/topic", f"{workdir}/kept").first()
+    assert (counts["total_rows"], counts["accepted_rows"], counts["rejected_rows"]) == (3, 2, 1)
+    assert [r["reason_column"] for r in spark.read.parquet(f"{workdir}/kept/rejects").collect()] == ["sales"]
+    assert spark.read.parquet(f"{workdir}/topic").count() == 2

@@ -51,3 +51,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_shipment_lookup_pushes_filter_to_scan(spark, sf001):
     plan = _plan(jobs.shipment_detail(spark, sf001, "500000001"))
     assert "BroadcastHashJoin" in plan
+
+
+def test_reports_do_not_shuffle_payloads(spark, sf0001):
+    exchanges = [line for line in _plan(jobs.carrier_rollup(spark, sf0001)).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("value#" in line for line in exchanges)
+
+
+@pytest.mark.parametrize("name", ["latest_stats", "recent_shipments"])
+def test_newest_rows_come_from_the_newest_offsets(spark, sf001, name):
+    assert "GreaterThanOrEqual(offset," in _plan(getattr(jobs, name)(spark, sf001))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelflow.operators import reports, summaries
 from parcelflow.plans import tables as jobs
 from parcelflow.plans.backfill import run_backfill
-from parcelflow.plans.stored import report_from_store, write_documents
+from parcelflow.plans.stored import report_from_store, table_contract, write_documents
 from parcelflow.schemas import DOCUMENT_COLLECTIONS, TABLE_SCHEMAS
 from parcelflow.sources.stores import bootstrap, read_stored, rows_per_batch, write_batches
 from parcelflow.sources.tables import read_batch_log, read_messages
@@ -72,3 +72,9 @@ def test_reports_from_the_store_equal_reports_from_the_topic(spark, sf0001, work
         direct = [tuple(r) for r in getattr(jobs, name)(spark, sf0001).collect()]
         ok, why = rows_equal(stored, direct)
         assert ok, (name, why)
+
+
+def test_table_contract_stores_accepted_rows_too(spark, sf0001, workdir):
+    refused = table_contract(spark, sf0001, workdir)
+    assert _same(refused, jobs.table_contract(spark, sf0001))
+    assert _same(read_stored(spark, workdir, "category_analytics"), jobs.category_analytics(spark, sf0001))
