@@ -61,11 +61,15 @@ def order_item_csv_schema(header: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in header])
 
 
-def write_order_item_csv(order_items: DataFrame, path: str, files: int | None = None) -> None:
-    """Write order items as Latin-1 CSV that ``read_order_item_csv`` reads back intact."""
+def write_order_item_csv(order_items: DataFrame, path: str, files: int | None = None, rows_per_file: int = 0) -> None:
+    """Write order items as Latin-1 CSV that ``read_order_item_csv`` reads back intact.
+
+    A reader takes each file in one task, so ``rows_per_file`` (0: no limit)
+    lets the number of files grow with the export.
+    """
     out = order_items.select(*[F.col(c).cast("string").alias(c) for c in ORDER_ITEM_COLUMNS])
     if files:
         out = out.repartition(files)
     (out.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"},
-                                          quoteAll="false")
+                                          quoteAll="false", maxRecordsPerFile=rows_per_file)
      .csv(path))

@@ -59,6 +59,8 @@ def write_batches(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     if rebalance and fmt in FOLDER_FORMATS:
         rows = rows.hint("rebalance", "batch_id")
     options = dict(options or {})
+    if fmt == "json":  # by default, JSON text keeps milliseconds only
+        options.setdefault("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if fmt in FOLDER_FORMATS:
         (rows.write.format(fmt).options(**options).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")

@@ -10,6 +10,7 @@ from parcelflow.operators import reports
 from parcelflow.operators.batching import assign_batches
 from parcelflow.operators.decode import decode_events, with_quarantine_reason
 from parcelflow.plans.backfill import run_backfill
+from parcelflow.plans.outputs import SinkFailures, Target, copy_outputs
 from parcelflow.schemas import ENVELOPE_SCHEMA, TABLE_SCHEMAS
 from parcelflow.sources.stores import read_stored
 from parcelflow.sources.topic import read_topic_stream
@@ -51,6 +52,24 @@ def test_a_logged_batch_may_arrive_in_two_micro_batches(spark, workdir):
     assert read_stored(spark, root, "carrier_performance").agg(F.sum("total_shipments")).first()[0] == 10
 
 
+def test_a_stream_also_writes_to_the_stores_it_is_given(spark, workdir):
+    messages(spark, range(10)).coalesce(1).write.parquet(f"{workdir}/topic/seg-0")
+    stream = read_topic_stream(spark, f"{workdir}/topic/*/", max_files_per_trigger=1)
+    documents = Target("json", f"{workdir}/documents", {"compression": "gzip"}, ("shipments", "carrier_performance"))
+    fanout.run_to_end(fanout.start_fanout(spark, stream, f"{workdir}/out", f"{workdir}/ck", trigger=NOW, targets=[documents]))
+    for name, rows in (("shipments", 10), ("carrier_performance", 1)):
+        copied, own = read_stored(spark, documents.root, name, "json"), read_stored(spark, f"{workdir}/out", name)
+        assert copied.count() == rows and copied.exceptAll(own).isEmpty()
+
+
+def test_a_target_that_fails_is_reported_after_the_others(spark, workdir):
+    root = f"{workdir}/out"
+    fanout.process_batch(spark, messages(spark, range(3)), 0, root)
+    with pytest.raises(SinkFailures):
+        copy_outputs(spark, root, [Target("no_such_store", tables=("shipments",)), Target("orc", f"{workdir}/orc", tables=("shipments",))], [0])
+    assert read_stored(spark, f"{workdir}/orc", "shipments", "orc").count() == 3
+
+
 def test_another_checkpoint_cannot_take_over_an_output_folder(spark, workdir):
     fanout.claim_outputs(spark, f"{workdir}/out", "first")
     fanout.claim_outputs(spark, f"{workdir}/out", "first")
