@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.events import count_where, event_time, is_late, is_on_time
 from parcelflow.functions.numbers import safe_pct
+from parcelflow.operators.batching import assign_batches
 from parcelflow.schemas import EVENT_FIELD_NAMES
 
 LATE_AFTER_SECONDS = 3600
@@ -151,6 +152,28 @@ def consumer_lag(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
                     F.coalesce(F.col("pending_messages"), F.lit(0)).alias("pending_messages")))
 
 
+def lost_messages(messages: DataFrame, batch_log: DataFrame) -> DataFrame:
+    """Per logged range: messages expected, found and lost, and the first lost offset.
+
+    The first lost offset is the start of the range or follows a found message, so
+    only those offsets are looked up: no range is sorted or written out.
+    """
+    keys = ["batch_id", "topic", "partition"]
+    log = batch_log.select(*keys, "start_offset", "end_offset").distinct()
+    present = messages.select("topic", "partition", "offset").distinct()
+    found = assign_batches(present, batch_log).select(*keys, "offset").distinct()
+    next_offsets = (found.withColumn("offset", F.col("offset") + 1)
+                    .unionByName(log.select(*keys, F.col("start_offset").alias("offset"))))
+    first_gap = (next_offsets.join(present, ["topic", "partition", "offset"], "left_anti")
+                 .groupBy(*keys).agg(F.min("offset").alias("gap")))
+    counts = found.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    expected, n = F.col("end_offset") - F.col("start_offset"), F.coalesce("n", F.lit(0))
+    return (log.join(counts, keys, "left").join(first_gap, keys, "left")
+            .select(*keys, expected.alias("expected_messages"), n.alias("found_messages"),
+                    (expected - n).alias("lost_messages"),
+                    F.when(F.col("gap") < F.col("end_offset"), F.col("gap")).alias("first_lost_offset")))
+
+
 def delivery_days_percentiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of real shipping days per mode.
 

@@ -272,6 +272,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.consumer_lag(read_messages(spark, data_dir), read_batch_log(spark, data_dir))
 
 
+def lost_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that logged batches should hold but the topic had already lost."""
+    return analytics.lost_messages(read_messages(spark, data_dir), read_batch_log(spark, data_dir))
+
+
 def delivery_days_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of real days per mode."""
     return analytics.delivery_days_percentiles(batched_events(

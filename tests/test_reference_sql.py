@@ -27,7 +27,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 ODD_CHECKED = ["carrier_performance", "category_analytics", "city_stats", "route_analytics", "shipment_stats",
                "quarantine_report", "table_contract", "ingest_accounting", "producer_retry_duplicates",
-               "top_cities", "delayed_shipments", "hourly_series_event_time"]
+               "top_cities", "delayed_shipments", "hourly_series_event_time", "lost_message_audit"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKED)

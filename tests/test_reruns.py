@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from parcelflow.operators import reports
+from parcelflow.operators import analytics, reports
 from parcelflow.operators.batching import assign_batches
 from parcelflow.operators.decode import decode_events, with_quarantine_reason
 from parcelflow.plans.backfill import run_backfill
@@ -112,3 +112,10 @@ def test_mean_prices_are_not_cut(spark):
                                    "batch_id long, category_name string, total_shipments long, total_sales double, avg_quantity double, price double")
     stored = stored.withColumn("avg_price", F.col("price").cast("decimal(12,2)")).withColumn("total_sales", F.col("total_sales").cast("decimal(20,2)"))
     assert reports.top_categories(stored).first()["avg_price"] == pytest.approx(4 / 3, abs=1e-12)
+
+
+def test_lost_messages_are_counted_per_logged_range(spark):
+    log = batch_log(spark, (0, 0, 5), (1, 5, 10), (2, 10, 12), (3, 12, 12), (4, 12, 14))
+    found = messages(spark, [0, 1, 2, 3, 4, 6, 7, 7, 9, 12])
+    got = analytics.lost_messages(found, log).orderBy("batch_id")
+    assert [tuple(r)[3:] for r in got.collect()] == [(5, 5, 0, None), (5, 3, 2, 5), (2, 0, 2, 10), (0, 0, 0, None), (2, 1, 1, 13)]
