@@ -118,7 +118,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     3. Blocks of these are suffix-sorted in two stages, and neighbours that
        share ``length`` bytes are repeats.  A hash with more surroundings than a
        block takes is spread over several; strings that are unique within
-       their block are then compared across blocks by a 128-bit hash.
+       their block are then compared by a 128-bit hash with all strings of
+       the other blocks, those that are repeated there too.
     """
     keyed = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row_key"), F.col(text_col).alias("text"))
     found = saved(keyed.select("row_key", F.explode(_anchor_udf(length)("text")).alias("a")).select("row_key", "a.*"), "anchors")
@@ -144,21 +145,25 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     def sort_block(block: pd.DataFrame) -> pd.DataFrame:
         import xxhash
         flags = repeated_starts(block["bytes"].tolist(), block["starts"].tolist(), length)
-        out = []
+        out, known = [], set()
         for hit, row in zip(flags, block.itertuples(index=False)):
             hit = hit | (row.copies > 1)
             unsure = np.flatnonzero(~hit) if row.spread else ()
             first, last = _runs(hit)
-            out.append((row.print, row.context, first, last, [xxhash.xxh3_128_digest(row.bytes[i:i + length]) for i in unsure], list(unsure)))
-        return pd.DataFrame(out, columns=["print", "context", "first_hit", "last_hit", "digests", "unsure"])
+            # Other blocks may hold a single copy of a string that is repeated here, so each such string is sent once.
+            fresh = {xxhash.xxh3_128_digest(row.bytes[i:i + length]) for i in np.flatnonzero(hit)} - known if row.spread else set()
+            known |= fresh
+            out.append((row.print, row.context, first, last, [xxhash.xxh3_128_digest(row.bytes[i:i + length]) for i in unsure], list(unsure), list(fresh)))
+        return pd.DataFrame(out, columns=["print", "context", "first_hit", "last_hit", "digests", "unsure", "repeated"])
 
     sorted_blocks = saved(dealt.groupBy("block").applyInPandas(
-        sort_block, "print long, context long, first_hit array<long>, last_hit array<long>, digests array<binary>, unsure array<long>"), "sorted-contexts")
+        sort_block, "print long, context long, first_hit array<long>, last_hit array<long>, digests array<binary>, unsure array<long>, repeated array<binary>"), "sorted-contexts")
     hits = sorted_blocks.select("print", "context", F.arrays_zip("first_hit", "last_hit").alias("hits"))
     if not heavy.isEmpty():
         open_starts = (sorted_blocks.select("print", "context", F.explode(F.arrays_zip("digests", "unsure")).alias("u"))
                        .select("print", "context", F.col("u.digests").alias("digest"), F.col("u.unsure").alias("at")))
-        again = open_starts.groupBy("digest").count().where("count > 1").select("digest")
+        digests = open_starts.select("digest").unionByName(sorted_blocks.select(F.explode("repeated").alias("digest")))
+        again = digests.groupBy("digest").count().where("count > 1").select("digest")
         hits = hits.unionByName(open_starts.join(again, "digest", "left_semi").select(
             "print", "context", F.array(F.struct(F.col("at").alias("first_hit"), F.col("at").alias("last_hit"))).alias("hits")))
     hits = hits.where(F.size("hits") > 0)

@@ -55,8 +55,7 @@ def test_suffix_sort_finds_what_counting_finds():
             [seen[s[i:i + depth]] > 1 for i in range(n)] for s, n in zip(strings, wanted)]
 
 
-@pytest.mark.parametrize("block_bytes", [6_000_000, 2_000])
-def test_repeated_passages(docs, monkeypatch, block_bytes):
+def check_repeats(docs, monkeypatch, block_bytes):
     spans = repeats.repeated_spans
     monkeypatch.setattr(repeats, "repeated_spans", lambda *a: spans(*a, block_bytes=block_bytes))
     rows = docs.collect()
@@ -73,6 +72,22 @@ def test_repeated_passages(docs, monkeypatch, block_bytes):
     assert sorted(got) == sorted(expected)
 
 
+@pytest.mark.parametrize("block_bytes", [6_000_000, 2_000])
+def test_repeated_passages(docs, monkeypatch, block_bytes):
+    check_repeats(docs, monkeypatch, block_bytes)
+
+
+def test_a_lone_copy_is_found_when_another_block_holds_several(spark, monkeypatch):
+    # Each string stands in three surroundings, and all strings share a passage that is too frequent for one block.
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    hot = letters(380)
+    threes = [letters(20) + hot + letters(20) for _ in range(16)]
+    made = [(i, letters(150) + text + letters(150)) for i, text in enumerate(threes * 3)]
+    made += [(100 + i, text) for i, text in made[:4]]
+    check_repeats(spark.createDataFrame(made, "doc_id long, text string"), monkeypatch, 8_000)
+
+
 def test_near_duplicate_components(docs):
     rows = docs.collect()
     sets = []
