@@ -119,7 +119,10 @@ def compared(pairs: DataFrame, keys: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: row_key, doc_id, n_shingles and component_id, the smallest id that links lead to.
+    """Per row: row_key, doc_id, n_shingles, component_id, the smallest id that links lead to, and root.
+
+    Ids may be null or repeated, so component_id can be the same for unrelated
+    texts; ``root`` tells their components apart.
 
     Texts with equal shingle sets are one set from the start.  Sets with a
     common key are then compared in two steps that together miss no link:
@@ -171,20 +174,20 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     members = saved(members, "members")
     lowest = members.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     return (members.join(lowest, "root", "left")
-            .select("row_key", "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("row_key", "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id"), "root"))
 
 
 def one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns unchanged, but of each component only the one with the smallest id.
 
-    Of rows with equal ids, one stays.  Texts without words all stay, but
-    for repeated rows.
+    Unrelated texts all stay, also those without an id or with the same one.
+    Texts without words all stay, but for repeated rows.
     """
     members = saved(similar_components(docs, id_col, text_col), "components")
     # Only components of several rows decide anything; a row that is alone stays without a look-up.
-    groups = (members.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("best"), F.count("*").alias("n"))
+    groups = (members.where("n_shingles > 0").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("best"), F.count("*").alias("n"))
               .where("n > 1"))
-    leave = (members.where("n_shingles > 0").join(groups, members["component_id"].eqNullSafe(groups["component_id"]))
+    leave = (members.where("n_shingles > 0").join(groups, "root")
              .where(F.col("row_key") != F.col("best.row_key")).select("row_key").distinct())
     keyed = docs.select(F.struct("*").alias("doc"), row_key(F.col(id_col), F.col(text_col)).alias("row_key"))
     kept = keyed.join(hint_small(saved(leave, "near-copies"), 500_000), "row_key", "left_anti")

@@ -112,6 +112,14 @@ def test_one_document_of_each_component_stays(docs):
     assert len(ids) == len(set(ids)) and 0 in ids and not {1, 2, 3} & set(ids)
 
 
+def test_unrelated_texts_stay_without_an_id_or_with_the_same_one(spark):
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(words(rng, 50)) for _ in range(4))
+    made = [(None, a), (None, b), (None, b + " more"), (1, c), (1, d), (2, d + " more"), (3, c)]
+    kept = ngram_join.one_per_component(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert len(kept) == 4 and {(None, a), (1, c), (1, d)} < set(map(tuple, kept))
+
+
 def test_exact_duplicates_keep_one_row_of_each_text(docs):
     got = chunk_dedup.exact_duplicates(docs).collect()
     groups = {}
