@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -60,44 +62,81 @@ def memberships(weights: np.ndarray, text: Column) -> Column:
     return F.arrow_udf(predict, "array<double>")(text)
 
 
-def fit_rates(measured: DataFrame, weights: list[float], least_rate: float = 0.0, most_rate: float = 8.0,
-              total: float | None = None, steps: int = 12, tolerance: float = 1e-4) -> tuple[Column, np.ndarray, np.ndarray]:
+def fit_rates(measured: DataFrame, weights: list[float], least_rate: float = 0.0, total: float | None = None,
+              steps: int = 60, tolerance: float = 1e-4, least_share: float = 1e-3) -> tuple[Column, np.ndarray, np.ndarray]:
     """Document rates whose expected domain token totals match ``weights``: (rate, totals, targets).
 
-    ``measured`` has the columns ``tokens`` and ``member``.  Projected gradient descent minimises the squared gaps
-    between the domains' expected tokens and their targets, each divided by
-    the domain's present total.  Each step is one aggregation over all
-    documents; the driver holds one number per domain and step.  A rate is
-    an expression over ``member`` that replays the steps, so no state is
-    stored.  Without ``total``, the mix is 2% above the smallest that needs no rate under
-    ``least_rate``, or as many tokens as there are if that is 0.
-    A domain without tokens has no target; the others share its weight.
+    ``measured`` has the columns ``tokens`` and ``member``.  Of all rates that
+    meet the targets, those nearest to 1 are sought.  They have the form 1 + (one number per
+    domain, weighted by ``member``), but at least ``least_rate``; Newton
+    steps find the numbers.  Each step is one aggregation over all documents, and the
+    driver holds a few numbers per domain.  Without ``total``, the mix is 2% above the
+    smallest that needs no rate under ``least_rate``, or as many tokens as
+    there are if that is 0; documents of mixed domains may need a larger one, so it
+    grows if the targets are out of reach.
+    A domain is absent, and has the target 0, if the documents that are more
+    likely than not in it hold less than ``least_share`` of all tokens: its
+    target would be met by repeating a few misjudged documents.  The others share its
+    weight.  If no step meets the targets, the totals nearest to them are returned.
     """
-    domains = range(len(weights))
-
-    def totals(rate: Column) -> np.ndarray:
-        row = measured.agg(*(F.coalesce(F.sum(rate * F.col("tokens") * F.col("member")[d]), F.lit(0.0)).alias(f"d{d}") for d in domains)).first()
-        return np.array(row, dtype=float)
-
-    rate = F.lit(1.0)
-    present = now = totals(rate)
-    wanted = np.where(present > 0, weights, 0.0)
+    domains, tokens = range(len(weights)), F.col("tokens")
+    member = [F.col("member")[d] for d in domains]
+
+    def sums(columns: list[Column]) -> np.ndarray:
+        return np.array(measured.agg(*(F.coalesce(F.sum(c), F.lit(0.0)).alias(f"s{i}") for i, c in enumerate(columns))).first(), dtype=float)
+
+    def rates(pull: np.ndarray) -> tuple[Column, Column]:
+        free = sum((m * float(x) for m, x in zip(member, pull)), F.lit(1.0))
+        return F.greatest(free, F.lit(float(least_rate))), free >= least_rate
+
+    def state(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Domain totals, how they change with ``pull``, and the squared distance of the rates from 1."""
+        rate, moves = rates(pull)
+        pairs = [(d, e) for d in domains for e in domains if d <= e]
+        found = sums([rate * tokens * m for m in member] + [F.when(moves, tokens * member[d] * member[e]) for d, e in pairs] + [tokens * (rate - 1) * (rate - 1)])
+        slope = np.zeros((len(weights), len(weights)))
+        for (d, e), x in zip(pairs, found[len(weights):]):
+            slope[d, e] = slope[e, d] = x
+        return found[:len(weights)], slope, found[-1]
+
+    present, sure = np.split(sums([tokens * m for m in member] + [F.when(m > 0.5, tokens) for m in member]), 2)
+    wanted = np.where((sure > 0) & (sure >= least_share * present.sum()), weights, 0.0)
     if not wanted.sum():
-        return rate, present, present
+        return F.lit(max(1.0, float(least_rate))), present * max(1.0, least_rate), wanted
     wanted = wanted / wanted.sum()
+    known = np.flatnonzero(wanted)
+    may_grow = total is None and least_rate > 0
     if total is None:
-        total = 1.02 * least_rate * (present[wanted > 0] / wanted[wanted > 0]).max() if least_rate else present.sum()
-    target = wanted * total
+        total = 1.02 * least_rate * (present[known] / wanted[known]).max() if least_rate else present.sum()
+
+    start = pull = np.zeros(len(weights))
+    first = now, slope, distance = state(start)
+    best, tries = (np.inf, start, now, wanted * total), 0
     for _ in range(steps):
-        gap = np.where(present > 0, (now - target) / np.maximum(present, 1e-9), 0.0)
-        if np.abs(now - target).max() <= tolerance * total:
-            break
-        move = sum((F.col("member")[d] * float(gap[d]) for d in domains), F.lit(0.0))
-        rate = F.least(F.greatest(rate - move, F.lit(float(least_rate))), F.lit(float(most_rate)))
-        before, now = now, totals(rate)
-        if np.abs(now - before).max() <= tolerance * total:
+        target = wanted * total
+        gap = np.where(wanted > 0, target - now, 0.0)
+        missed = np.abs(gap).max() / total
+        if missed < best[0]:
+            best = missed, pull, now, target
+        if missed <= tolerance:
             break
-    return rate, now, target
+        if may_grow and tries >= 15:
+            total, tries, pull, (now, slope, distance) = 1.25 * total, 0, start, first
+            continue
+        part = slope[np.ix_(known, known)]
+        move = np.zeros(len(weights))
+        move[known] = np.linalg.solve(part + (1e-9 * np.trace(part) + 1e-9) * np.eye(len(known)), gap[known])
+        value, size = distance / 2 + pull @ gap, 1.0
+        while True:
+            tries += 1
+            after = state(pull + size * move)
+            gain = after[2] / 2 + (pull + size * move) @ np.where(wanted > 0, target - after[0], 0.0) - value
+            if gain >= 1e-4 * size * (gap @ move) or size < 1e-3:
+                break
+            size /= 2
+        pull, (now, slope, distance) = pull + size * move, after
+    _, pull, now, target = best
+    return rates(pull)[0], now, target
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], domain_col: str = "lang", least_rate: float = 1.0,
@@ -108,13 +147,18 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     rows, chosen by a hash of the row, that get one copy more.  With the
     default ``least_rate`` of 1 no document is lost.  Null, empty and blank texts have no tokens and do
     not influence the fit; repeated rows get equal results; an empty table gives no rows.
+    A warning names the domains that are absent or miss their share by over 1% of the mix.
     """
     domains = list(weights)
     model = fit_domains(docs, labelled, domains, domain_col, id_col=id_col, text_col=text_col)
     measured = saved(docs.select(
         row_key(F.col(id_col), F.col(text_col)).alias("row_key"), F.col(id_col).alias("doc_id"),
         word_count(F.col(text_col)).alias("tokens"), memberships(model, F.col(text_col)).alias("member")), "memberships")
-    rate, _, _ = fit_rates(measured, [weights[d] for d in domains], least_rate)
+    rate, totals, targets = fit_rates(measured, [weights[d] for d in domains], least_rate)
+    missed = [f"{d}: {have:.0f} tokens for a target of {want:.0f}" for d, have, want in zip(domains, totals, targets)
+              if (weights[d] > 0 and want == 0) or (want > 0 and abs(have - want) > 0.01 * targets.sum())]
+    if missed and totals.sum() > 0:
+        warnings.warn(f"The mix misses its weights ({'; '.join(missed)})", stacklevel=2)
     chance = F.pmod(F.xxhash64("row_key", F.lit("copy")), F.lit(1 << 40)) / float(1 << 40)
     return (measured.withColumn("rate", rate)
             .withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")))

@@ -57,6 +57,19 @@ def test_rates_reach_the_target_weights(spark):
     assert measured.select(F.min(rate)).first()[0] >= 0
 
 
+@pytest.mark.parametrize("shares", [[0.97, 0.01, 0.01, 0.01], [0.85, 0.1, 0.05, 0]])
+def test_scarce_domains_reach_their_weights_and_absent_ones_have_none(spark, shares):
+    rng = np.random.default_rng(3)
+    domain = rng.choice(4, 4000, p=shares)
+    member = mixing.softmax(rng.normal(size=(4000, 4)) + 7 * np.eye(4)[domain])
+    measured = spark.createDataFrame([(int(t), p.tolist()) for t, p in zip(rng.integers(1, 900, 4000), member)], "tokens long, member array<double>")
+    weights = np.array([0.55, 0.17, 0.16, 0.12])
+    rate, totals, targets = mixing.fit_rates(measured, weights.tolist(), least_rate=1.0)
+    there = np.array(shares) > 0
+    assert np.allclose(totals[there] / totals[there].sum(), weights[there] / weights[there].sum(), atol=0.001)
+    assert np.array_equal(targets > 0, there) and measured.select(F.min(rate)).first()[0] >= 1
+
+
 def test_no_document_is_lost_in_a_mix(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = read_table(spark, folder, "documents")
