@@ -44,11 +44,12 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
 
     Returns doc_id, size (UTF-8 bytes + 1), tokens, text_crc32, shard and slot
     (0, 1, ... without gaps in each shard).  Rows of equal text form a group
-    that stays together, unless the group holds more than one parcel's share
-    of all bytes: such a group is cut into parts of about that share, since
-    one group may outweigh a shard.  Groups are first gathered into
-    ``parcels`` parcels by their text's hash; the driver places these few
-    parcels, however many documents there are.  A null text has size 1 and no
+    that stays together, unless it would take more than half of a shard's
+    bytes, tokens or rows: such a group is spread, since it may outweigh a
+    shard.  Small groups are gathered into ``parcels`` parcels by their text's
+    hash; a group that exceeds a parcel's share has parcels of its own, which are placed as
+    one item.  The driver places these few items, however many documents
+    there are.  A null text has size 1 and no
     tokens; null and repeated ids are kept like any other row.  An empty
     table gives no rows.
     """
@@ -57,22 +58,29 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
         F.col(id_col).alias("doc_id"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
         word_count(text).alias("tokens"), F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
         F.xxhash64(text, text.isNull()).alias("text_key")), "shard-rows")
-    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("n")).first()["n"]
-    share = max(1.0, total / parcels)
+    total = rows.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(m) for m, c in zip(MEASURES, ("size", "tokens", F.lit(1))))).first()
 
-    # At most ``parcels`` groups can weigh more than a parcel's share: a proven bound for the broadcast.
-    heavy = (rows.groupBy("text_key").agg(F.sum("size").alias("weight"), F.count("*").alias("copies"))
-             .where((F.col("weight") > share) & (F.col("copies") > 1))
-             .select("text_key", F.ceil(F.col("weight") / share).cast("int").alias("parts")))
-    part = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("parts"))).otherwise(F.lit(0))
-    parcelled = rows.join(F.broadcast(heavy), "text_key", "left").withColumn(
-        "parcel", F.pmod(F.xxhash64("text_key", part), F.lit(parcels)).cast("int")).drop("parts")
+    # At most ``parcels`` groups per measure can exceed a parcel's share: a proven bound for the driver and the broadcast.
+    share = F.greatest(*(F.col(m) * (parcels / max(1, total[m])) for m in MEASURES))
+    heavy = (rows.groupBy("text_key").agg(F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
+             .where((share > 1) & (F.col("rows") > 1)).select("text_key", F.ceil(share).cast("int").alias("parts")).orderBy("text_key").toPandas())
+    parts = heavy["parts"].to_numpy(dtype=np.int64)
+    first = parcels + np.cumsum(parts) - parts
+    spark = docs.sparkSession
+    own = spark.createDataFrame(list(zip(heavy["text_key"].tolist(), first.tolist(), parts.tolist())), "text_key long, first_parcel int, parts int")
+    parcelled = rows.join(F.broadcast(own), "text_key", "left").withColumn("parcel", F.when(
+        F.col("parts").isNotNull(), F.col("first_parcel") + F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("parts")))
+        .otherwise(F.pmod(F.xxhash64("text_key"), F.lit(parcels))).cast("int")).drop("first_parcel", "parts")
+    # The item of each parcel: its group's first parcel if the group stays together, else the parcel itself.
+    item = np.arange(parcels + parts.sum())
+    together = np.repeat(parts * 2 * shards <= parcels, parts)
+    item[parcels:] = np.where(together, np.repeat(first, parts), item[parcels:])
 
     totals = (parcelled.groupBy("parcel")
               .agg(F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
               .orderBy("parcel").toPandas())
-    spark = docs.sparkSession
-    totals["shard"] = place(totals[list(MEASURES)].to_numpy(dtype=float), shards) if len(totals) else []
+    items = totals.groupby(item[totals["parcel"].to_numpy(dtype=np.int64)])[list(MEASURES)]
+    totals["shard"] = place(items.sum().to_numpy(dtype=float), shards)[items.ngroup()] if len(totals) else []
     totals["first_slot"] = totals.groupby("shard")["rows"].cumsum() - totals["rows"]
     plan = spark.createDataFrame(
         [tuple(map(int, r)) for r in totals[["parcel", "shard", "first_slot"]].to_numpy()], "parcel int, shard int, first_slot long")

@@ -166,6 +166,16 @@ def test_shards_are_balanced_and_slots_have_no_gaps(spark):
     assert max(size.values()) < 1.01 * min(size.values())
 
 
+def test_copies_stay_in_one_shard_unless_they_fill_half_of_it(spark):
+    rng = random.Random(12)
+    copied = [" ".join(words(rng, 40)) for _ in range(100)]
+    made = list(enumerate(copied * 3 + [" ".join(words(rng, 40)) for _ in range(1500)] + ["same text again"] * 600))
+    text, shards = dict(made), {}
+    for r in sharding.shard_documents(spark.createDataFrame(made, "doc_id long, text string"), 8).collect():
+        shards.setdefault(text[r["doc_id"]], set()).add(r["shard"])
+    assert all(len(shards[t]) == 1 for t in copied) and len(shards["same text again"]) == 8
+
+
 def test_packing_places_every_word_once_without_conflicts(spark):
     rng = random.Random(4)
     made = [(i, " ".join(words(rng, rng.choice([0, 5, 40, 90, 350]))), rng.choice(["hot", "hot", "b", "c", "d", None])) for i in range(400)]
