@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import chunk_dedup, line_runs, mixing, ngram_join, packing, quality, repeats, sharding, url_filter, vector_search
+from parcelflow.llm import chunk_dedup, line_runs, mixing, ngram_join, packing, phrases, quality, repeats, sharding, url_filter, vector_search
 from parcelflow.llm.common import read_table
 
 
@@ -68,3 +68,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that stand earlier in the corpus."""
     return line_runs.without_repeated_runs(read_table(spark, data_dir, "documents")).select("doc_id", "lines_removed", "text")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases per language whose words stand together most unexpectedly."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), min_count=100, top=2000)
