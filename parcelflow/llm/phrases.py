@@ -161,4 +161,4 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, text_co
     rank = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     # First the best of each of many parts, so that no task sorts all phrases of a language.
     ahead = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64))).withColumn("rank", rank("lang", "part")).where(F.col("rank") <= top)
-    return ahead.withColumn("rank", rank("lang")).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return ahead.withColumn("rank", rank("lang").cast("long")).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
