@@ -10,18 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.llm.common import saved
+from parcelflow.llm.common import free_shuffles, saved
 
 WORDS = tuple(f"w{i}" for i in range(1, 6))
 # A-Z in lower case, a tab as a space, and what ends a piece as a byte that no UTF-8 text holds.
 _BREAK = b"\xff"
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + _BREAK * 10)
 _FILTER_BITS = 27
-_GROUP_BYTES = 8 << 20
+_GROUP_BYTES = 4 << 20
 
 
 def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
-    """For about 8 MB of texts of one language at a time: language, its distinct words, and the texts as word codes.
+    """For about 4 MB of texts of one language at a time: language, its distinct words, and the texts as word codes.
 
     -1 stands where a piece ends.  A longer text is a group of its own.
     """
@@ -66,8 +66,9 @@ def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
     pairs = texts.mapInArrow(_pairs, "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     bit = F.shiftrightunsigned("pair", 64 - _FILTER_BITS)
     # bitmap_bucket_number counts from 1 and puts a multiple of 32,768 into the bucket before.
-    parts = (pairs.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
+    parts = saved(pairs.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")), "frequent-pairs")
+    free_shuffles(texts.sparkSession)
     bitmap = np.zeros((2 ** _FILTER_BITS // 2 ** 15, 2 ** 12), np.uint8)
     for row in parts.toLocalIterator():
         bitmap[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
@@ -120,6 +121,7 @@ def phrase_counts(docs: DataFrame, min_count: int, text_col: str = "text", lang_
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text <> ''")
     windows = saved(longest_windows(texts, frequent_pairs(texts, min_count)), "word-windows")
+    free_shuffles(docs.sparkSession)
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     length = len(WORDS) - F.bit_count("summed")
     last = F.coalesce(*[F.col(w) for w in reversed(WORDS)], F.lit("-"))
