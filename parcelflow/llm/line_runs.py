@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.common import hint_small, row_key, saved
+from parcelflow.llm.common import binary_parts, hint_small, row_key, saved, slices
 
 _WINDOW_TYPE = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("print_at", pa.int32()), ("print", pa.int64()), ("run", pa.binary())]))
 
@@ -38,6 +38,12 @@ def line_windows(text: str, min_words: int) -> list[dict]:
     return out
 
 
+def _windows(texts: pa.Array, min_words: int) -> pa.Array:
+    """``line_windows`` of all texts; only those of about 1 MB of text at a time are Python objects."""
+    parts = [pa.array([line_windows(t, min_words) if t else [] for t in texts[first:last].to_pylist()], _WINDOW_TYPE) for first, last in slices(binary_parts(texts)[1])]
+    return pa.concat_arrays(parts) if parts else pa.array([], _WINDOW_TYPE)
+
+
 def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The lines to delete, per document: row_key and ``spans``, an array of (first, last) line numbers.
 
@@ -49,8 +55,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     documents costs as many rows as it has copies.  Null ids come first.
     Repeated rows (same id and text) count as one document.
     """
-    windows = F.arrow_udf(lambda texts: pa.array([line_windows(t, min_words) if t else [] for t in texts.to_pylist()], _WINDOW_TYPE),
-                          "array<struct<first:int,last:int,print_at:int,print:long,run:binary>>")
+    windows = F.arrow_udf(lambda texts: _windows(texts, min_words), "array<struct<first:int,last:int,print_at:int,print:long,run:binary>>")
     found = saved(docs.select(F.col(id_col).alias("doc_id"), row_key(F.col(id_col), F.col(text_col)).alias("row_key"), windows(F.col(text_col)).alias("w"))
                   .where(F.size("w") > 0), "line-windows")
     prints = (found.select(F.explode(F.array_distinct(F.transform("w", lambda w: F.struct(w["print"].alias("print"), w["print_at"])))).alias("p"))
