@@ -44,7 +44,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that start more than once."""
     return (repeats.without_repeats(read_table(spark, data_dir, "documents"), length=400)
             .select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
-                    F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
+                    F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                    F.make_valid_utf8(F.col("kept").cast("string")).alias("text")))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
