@@ -41,6 +41,16 @@ def money(col: Column) -> Column:
     return F.nanvl(col, F.lit(None).cast("double")).try_cast(MONEY_SUM_TYPE)
 
 
+def exact_total(amount: Column) -> Column:
+    """The unrounded sum of doubles, the same whatever order they are added in.
+
+    They are added as decimals; only amounts that no decimal of this size
+    holds (10^16 and above) are added as doubles.
+    """
+    exact = amount.try_cast("decimal(28,12)")
+    return F.when(F.count(exact) == F.count(amount), F.sum(exact).cast("double")).otherwise(F.sum(amount))
+
+
 def round_money(total: Column, scale: int = 2) -> Column:
     """Round half away from zero and store as money."""
     return F.round(total, scale).cast(MONEY_TYPE)

@@ -173,21 +173,21 @@ def route_rollup(routes: DataFrame) -> DataFrame:
                      F.col("destination_city").asc()))
 
 
-def recent_shipments(archive: DataFrame, k: int = 10) -> DataFrame:
-    """The k most recently archived events, newest first."""
+def recent_shipments(archive: DataFrame, k: int = 10, also: tuple[str, ...] = ()) -> DataFrame:
+    """The k most recently archived events, newest first; ``also`` names further columns to keep."""
     name = F.when(F.col("customer_fname").isNull() & F.col("customer_lname").isNull(), F.lit(None)) \
         .otherwise(F.concat_ws(" ", "customer_fname", "customer_lname"))
     return (archive.orderBy(F.col("inserted_at").desc(), F.col("offset").desc(), F.col("partition").desc())
             .limit(k)
             .select("partition", "offset", "shipment_id", name.alias("customer_name"), "customer_city",
-                    "shipping_mode", "delivery_status", "late_delivery_risk"))
+                    "shipping_mode", "delivery_status", "late_delivery_risk", *also))
 
 
-def recent_delayed(alerts: DataFrame, k: int = 10) -> DataFrame:
-    """The k most recently detected late items, newest first."""
+def recent_delayed(alerts: DataFrame, k: int = 10, also: tuple[str, ...] = ()) -> DataFrame:
+    """The k most recently detected late items, newest first; ``also`` names further columns to keep."""
     return (alerts.orderBy(F.col("detected_at").desc(), F.col("offset").desc(), F.col("partition").desc())
             .limit(k)
-            .select("partition", "offset", "shipment_id", "customer_name", "customer_city", "delay_days"))
+            .select("partition", "offset", "shipment_id", "customer_name", "customer_city", "delay_days", *also))
 
 
 def shipment_detail(archive: DataFrame, shipment_id) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.events import count_where, event_time, is_late, is_on_time
-from parcelflow.functions.numbers import money, round_money, safe_pct
+from parcelflow.functions.numbers import exact_total, money, round_money, safe_pct
 from parcelflow.operators.contract import accepted_for
 
 DAYS = "days_for_shipping_real"
@@ -33,14 +33,14 @@ def by_mode(events: DataFrame) -> DataFrame:
     """Per batch and shipping mode: every measure the three mode tables need."""
     return (events.groupBy(*_BATCH, "shipping_mode")
             .agg(_n().alias("n"), F.avg(DAYS).alias("avg_days"), count_where(is_late()).alias("late"),
-                 F.sum("sales").alias("sales"),
+                 exact_total(F.col("sales")).alias("sales"),
                  round_money(F.sum(money(F.col("sales")))).alias("sales_cents")))
 
 
 def by_category(events: DataFrame) -> DataFrame:
     """Per batch and category: every measure the two category tables need."""
     return (events.groupBy(*_BATCH, "category_name")
-            .agg(_n().alias("n"), F.sum("sales").alias("sales"),
+            .agg(_n().alias("n"), exact_total(F.col("sales")).alias("sales"),
                  round_money(F.sum(money(F.col("sales")))).alias("sales_cents"),
                  F.avg("order_item_quantity").alias("avg_quantity"),
                  round_money(F.avg(money(F.col("product_price")))).alias("price_cents")))
