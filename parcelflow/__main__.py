@@ -30,7 +30,7 @@ from parcelflow.streaming import fanout
 REPORTS = {name: getattr(jobs, name) for name in dir(jobs)
            if not name.startswith("_") and callable(getattr(jobs, name))
            and name not in {"batched_events", "batched_messages", "all_events", "assign_batches",
-                            "read_batch_log", "read_messages", "new_work_dir"}
+                            "read_batch_log", "read_messages", "read_order_items", "new_work_dir"}
            and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__}
 REPORTS.update({name: getattr(ingest, name) for name in
                 ("event_from_order_item", "reject_bad_rows", "ingest_accounting", "encode_events",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parcelflow.functions.events import count_where, event_time, is_late, is_on_time
 from parcelflow.functions.numbers import safe_pct
 from parcelflow.operators.batching import assign_batches
+from parcelflow.operators.contract import accepted_for
 from parcelflow.schemas import EVENT_FIELD_NAMES
 
 LATE_AFTER_SECONDS = 3600
@@ -231,3 +232,31 @@ def category_late_rate(events: DataFrame) -> DataFrame:
             .groupBy("category_name")
             .agg(F.count(F.lit(1)).alias("events"), count_where(is_late()).alias("late_items"))
             .withColumn("late_rate", safe_pct(F.col("late_items"), F.col("events"))))
+
+
+def late_hotspots(events: DataFrame, min_events: int = 5) -> DataFrame:
+    """Routes with late items, most of them first; routes with fewer than ``min_events`` events are left out."""
+    return (accepted_for(events, "route_analytics")
+            .groupBy(F.col("order_city").alias("origin_city"), F.col("customer_city").alias("destination_city"))
+            .agg(F.count("*").alias("shipment_count"), count_where(is_late()).alias("late_items"))
+            .where((F.col("shipment_count") >= min_events) & (F.col("late_items") > 0))
+            .withColumn("late_rate", safe_pct(F.col("late_items"), F.col("shipment_count")))
+            .orderBy(F.col("late_items").desc(), "origin_city", "destination_city"))
+
+
+def categories_ordered_together(order_items: DataFrame) -> DataFrame:
+    """Pairs of categories that share an order, with their lift over chance.
+
+    An order counts a category once, so even an order with very many items
+    has no more pairs than there are pairs of categories.
+    """
+    held = order_items.where("category_name is not null").select("order_id", "category_name").distinct()
+    orders = held.agg(F.count_distinct("order_id")).scalar()
+    each = held.groupBy("category_name").agg(F.count("*").alias("orders"))
+    pairs = (held.select("order_id", F.col("category_name").alias("category_a"))
+             .join(held.select("order_id", F.col("category_name").alias("category_b")), "order_id")
+             .where("category_a < category_b").groupBy("category_a", "category_b").agg(F.count("*").alias("orders_together")))
+    side = lambda name: each.select(F.col("category_name").alias(f"category_{name}"), F.col("orders").alias(f"orders_{name}"))
+    lift = F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (pairs.join(side("a"), "category_a").join(side("b"), "category_b")
+            .select("category_a", "category_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")))

@@ -13,11 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import analytics, decode, records, reports, risk_model, summaries
+from parcelflow.operators import analytics, audits, decode, records, reports, risk_model, summaries
 from parcelflow.operators.contract import refused_rows
 from parcelflow.operators.batching import assign_batches
 from parcelflow.session import new_work_dir
-from parcelflow.sources.tables import read_batch_log, read_messages
+from parcelflow.sources.tables import read_batch_log, read_messages, read_order_items
 
 
 # The event fields each per-batch table reads; no others are shuffled for it.
@@ -318,3 +318,23 @@ def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: events, late items and the late share."""
     return analytics.category_late_rate(batched_events(spark, data_dir, ["category_name", "late_delivery_risk"]))
+
+
+def route_late_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes with the most late items among those with at least 5 events."""
+    return analytics.late_hotspots(batched_events(spark, data_dir, ["order_city", "customer_city", "late_delivery_risk"]))
+
+
+def categories_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of product categories found in the same orders."""
+    return analytics.categories_ordered_together(read_order_items(spark, data_dir))
+
+
+def event_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field names and value kinds of all incoming objects against the declared event fields."""
+    return audits.event_fields(decode.distinct_messages(read_messages(spark, data_dir)))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of carriers, categories, places and statuses, each with its usual form."""
+    return audits.name_variants(all_events(spark, data_dir))

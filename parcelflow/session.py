@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON object that repeats a name is still an object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state (deduplication keys, carrier totals) lives in RocksDB
     # on local disk with changelog checkpoints, not on the JVM heap.
@@ -33,8 +35,8 @@ RECOMMENDED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the settings results depend on: UTC clocks and replay-safe overwrites."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
+    """Pin the settings results depend on: UTC clocks, replay-safe overwrites, and repeated names in JSON."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode", "spark.sql.variant.allowDuplicateKeys"):
         spark.conf.set(key, RECOMMENDED_CONF[key])
     return spark
 
