@@ -5,8 +5,9 @@ Every output is a folder of Parquet (or JSON) files partitioned by
 replaces exactly that batch's rows: a replayed or rerun batch never
 duplicates rows, and batches that are not rewritten stay untouched.
 
-A relational database can be the target instead (``format="jdbc"``): rows
-are then appended by column name.  A document store connector (for
+A relational database can be the target instead (``format="jdbc"``): the
+rows go to a staging table first, and one transaction then replaces the
+batches in the table itself.  A document store connector (for
 example ``format="mongodb"``) is used when its package is on the class
 path; it upserts on the declared key.
 
@@ -16,6 +17,7 @@ declared columns, so reports over an empty system read zeros, not errors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.errors import AnalysisException
@@ -46,10 +48,56 @@ def conform(df: DataFrame, name: str) -> DataFrame:
         for f in schema.fields])
 
 
+def replace_statements(name: str, columns: list[str], batch_ids: list[int], quote: Callable[[str], str]) -> list[str]:
+    """The SQL that replaces some batches of a table by the rows of its staging table."""
+    listed = ", ".join(map(quote, columns))
+    ids = ", ".join(str(int(b)) for b in batch_ids)
+    return [f"DELETE FROM {quote(name)} WHERE {quote('batch_id')} IN ({ids})",
+            f"INSERT INTO {quote(name)} ({listed}) SELECT {listed} FROM {quote(name + '_staging')}"]
+
+
+def run_in_transaction(connection, statements: list[str]) -> None:
+    """Run all statements or none on a JDBC connection, and close it."""
+    try:
+        connection.setAutoCommit(False)
+        try:
+            for sql in statements:
+                statement = connection.createStatement()
+                statement.executeUpdate(sql)
+                statement.close()
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+    finally:
+        connection.close()
+
+
+def _write_jdbc(rows: DataFrame, name: str, options: dict, batch_ids: list[int] | None) -> None:
+    """Replace batches of a database table, so that a batch written again leaves no row twice.
+
+    ``options`` are those of Spark's JDBC writer.  Only the staging table is
+    written by many tasks; readers see the old batches or the new ones.
+    """
+    if batch_ids is None:
+        batch_ids = [r["batch_id"] for r in rows.select("batch_id").distinct().collect()]
+    if not batch_ids:
+        return
+    jvm = rows.sparkSession._jvm
+    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options["url"])
+    quoted = dialect.quoteIdentifier(name)
+    rows.limit(0).write.format("jdbc").options(**{**options, "dbtable": quoted}).mode("append").save()  # creates a missing table
+    rows.write.format("jdbc").options(**{**options, "dbtable": dialect.quoteIdentifier(f"{name}_staging")}).mode("overwrite").save()
+    settings = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap({**options, "dbtable": quoted}))
+    run_in_transaction(dialect.createConnectionFactory(settings).apply(-1), replace_statements(name, rows.columns, batch_ids, dialect.quoteIdentifier))
+
+
 def write_batches(df: DataFrame, root: str, name: str, fmt: str = "parquet",
-                  options: dict | None = None, rebalance: bool = True) -> None:
+                  options: dict | None = None, rebalance: bool = True, batch_ids: list[int] | None = None) -> None:
     """Replace the rows of every batch present in ``df`` in table ``name``.
 
+    In a database, the batches ``batch_ids`` are replaced, even those without rows.
+
     With ``rebalance`` the rows are first gathered by batch (adaptive
     execution still splits an oversized batch), so a batch is stored as one
     or a few files rather than one per task of the producing stage.
@@ -66,7 +114,7 @@ def write_batches(df: DataFrame, root: str, name: str, fmt: str = "parquet",
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .save(table_path(root, name)))
     elif fmt == "jdbc":
-        rows.write.format("jdbc").options(dbtable=name, **options).mode("append").save()
+        _write_jdbc(rows, name, options, batch_ids)
     else:
         # External document store: append by key; the connector's upsert
         # options (key fields) make a replay replace its own documents.
@@ -74,7 +122,7 @@ def write_batches(df: DataFrame, root: str, name: str, fmt: str = "parquet",
 
 
 def write_many(frames: dict, root: str, fmt: str = "parquet", options: dict | None = None,
-               isolate_failures: bool = False, threads: int = 6) -> dict:
+               isolate_failures: bool = False, threads: int = 6, batch_ids: list[int] | None = None) -> dict:
     """Write several tables as concurrent Spark jobs; return failures by table.
 
     ``frames`` maps a table name to a DataFrame or to a function returning
@@ -84,7 +132,7 @@ def write_many(frames: dict, root: str, fmt: str = "parquet", options: dict | No
     failures = {}
 
     def run(name, frame):
-        write_batches(frame() if callable(frame) else frame, root, name, fmt, options)
+        write_batches(frame() if callable(frame) else frame, root, name, fmt, options, batch_ids=batch_ids)
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         futures = {pool.submit(run, name, frame): name for name, frame in frames.items()}
