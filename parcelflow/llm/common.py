@@ -24,6 +24,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Hand rows to Python workers in batches of about this size, however long the texts are.
+
+    Workers are reused, and what one batch needed at most stays with them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished jobs.
 
