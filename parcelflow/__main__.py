@@ -17,7 +17,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.plans import backfill, ingest, stored
 from parcelflow.plans import tables as jobs
@@ -47,6 +47,14 @@ def _session(master: str | None) -> SparkSession:
     return configure(active) if active else local_session()
 
 
+def _show(df: DataFrame, rows: int, rest: str) -> None:
+    """Print the first rows, and say so if there are more."""
+    first = df.take(rows + 1)
+    df.sparkSession.createDataFrame(first[:rows], df.schema).show(rows, truncate=False)
+    if len(first) > rows:
+        print(f"These are the first {rows} rows; {rest}.")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="parcelflow", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -93,9 +101,9 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(50, truncate=False)
+            _show(df, 50, "--out writes them all")
     elif args.command == "backfill":
-        backfill.batch_backfill(spark, args.data, args.out).orderBy("table_name", "batch_id").show(1000)
+        _show(backfill.batch_backfill(spark, args.data, args.out).orderBy("table_name", "batch_id"), 1000, "the tables in --out hold them all")
     elif args.command == "ingest":
         if args.csv:
             ingest.ingest_csv(spark, args.csv, args.out)
