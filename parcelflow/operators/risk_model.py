@@ -1,7 +1,7 @@
 """Late-delivery risk learned from order features with Spark ML.
 
 Training and scoring are distributed Spark ML stages: categorical fields
-are indexed and one-hot encoded, numbers are imputed, and a logistic
+are hashed into a fixed number of columns, numbers are imputed, and a logistic
 regression gives the probability of a late delivery.  Fields that reveal
 the outcome (the late flag, the delivery status and its copy, the real
 shipping days) are never features.  The fitted pipeline is stored so
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,10 @@ CATEGORICAL = ["shipping_mode", "category_name", "order_country"]
 NUMERIC = ["days_for_shipment_scheduled", "product_price", "order_item_quantity", "sales",
            "order_item_discount", "order_item_profit_ratio"]
 FORBIDDEN = {"late_delivery_risk", "delivery_status", "delivery_date", "days_for_shipping_real"}
+FIELDS = [*CATEGORICAL, *NUMERIC, "late_delivery_risk"]
 TRAIN_SHARE = 0.8
+# Columns for the categorical values: far more than there are values, and no list of these is ever gathered.
+HASHED_COLUMNS = 1 << 14
 
 
 def features(events: DataFrame) -> DataFrame:
@@ -35,14 +38,12 @@ def features(events: DataFrame) -> DataFrame:
 
 def pipeline() -> Pipeline:
     assert not FORBIDDEN & set(CATEGORICAL + NUMERIC)
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                        outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
+    hashed = FeatureHasher(inputCols=CATEGORICAL, outputCol="categories", numFeatures=HASHED_COLUMNS)
     imp = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_imp" for c in NUMERIC], strategy="median")
-    vec = VectorAssembler(inputCols=[f"{c}_imp" for c in NUMERIC] + [f"{c}_vec" for c in CATEGORICAL],
+    vec = VectorAssembler(inputCols=[f"{c}_imp" for c in NUMERIC] + ["categories"],
                           outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, imp, vec, lr])
+    return Pipeline(stages=[hashed, imp, vec, lr])
 
 
 def split_point(batch_log: DataFrame) -> F.Column:

@@ -12,7 +12,7 @@ from parcelflow.operators.reports import latest_stats
 from parcelflow.plans import tables as from_tables
 from parcelflow.schemas import DOCUMENT_COLLECTIONS, RELATIONAL_TABLES
 from parcelflow.session import new_work_dir
-from parcelflow.sources.stores import bootstrap, read_stored, rows_per_batch, write_batches, write_many
+from parcelflow.sources.stores import bootstrap, read_stored, rows_per_batch, write_batches, write_many, written_once
 from parcelflow.sources.tables import read_messages
 
 
@@ -20,18 +20,15 @@ def write_documents(batched_messages: DataFrame, root: str, fmt: str = "parquet"
                     options: dict | None = None) -> None:
     """Write the four document outputs of the given batches to named collections.
 
-    The decoded batch is kept materialised while the four collections are
-    written concurrently from it.
+    The messages are decoded and written once; the four collections are
+    made from that table, concurrently.
     """
-    decoded = batched_messages.persist()
-    try:
+    with written_once(batched_messages, "decoded") as decoded:
         events = usable(decoded)
         write_many({"raw_events": records.raw_archive(decoded),
                     "shipments": records.shipment_archive(events),
                     "carrier_aggregations": summaries.carrier_aggregations(events),
                     "category_aggregations": summaries.category_aggregations(events)}, root, fmt, options)
-    finally:
-        decoded.unpersist()
 
 
 def document_sink(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -46,16 +43,13 @@ def write_relational(events: DataFrame, root: str, fmt: str = "parquet", options
     """Write the eight relational tables for the given batches, money rounded to cents.
 
     Rows that a table refuses go to the quarantine table with the reason.
-    The events are kept materialised while the tables are written as
+    The events are written once, and the tables are made from them by
     concurrent jobs; the first failing write fails the call.
     """
-    events = events.persist()
-    try:
+    with written_once(events, "events") as events:
         frames = {name: (records.delayed_shipments(events) if name == "delayed_shipments"
                          else summaries.LEVEL_ONE[name](events)) for name in RELATIONAL_TABLES}
         write_many(frames | {"table_quarantine": refused_rows(events)}, root, fmt, options)
-    finally:
-        events.unpersist()
 
 
 def relational_sink(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from parcelflow.operators import analytics, audits, decode, records, reports, risk_model, summaries
 from parcelflow.operators.contract import refused_rows
 from parcelflow.operators.batching import assign_batches
+from parcelflow.schemas import EVENT_FIELD_NAMES
 from parcelflow.session import new_work_dir
 from parcelflow.sources.tables import read_batch_log, read_messages, read_order_items
 
@@ -223,9 +224,11 @@ def recent_delayed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 def shipment_detail(spark: SparkSession, data_dir: str, shipment_id: str | None = None) -> DataFrame:
     """Archived events of one shipment; by default the first archived shipment."""
-    archive = shipment_archive(spark, data_dir)
-    wanted = shipment_id if shipment_id is not None else reports.first_shipment_id(archive)
-    return reports.shipment_detail(archive, wanted)
+    if shipment_id is None:
+        shipment_id = reports.first_shipment_id(batched_events(spark, data_dir, ["shipment_id"]))
+    # Parsed before copies are removed, so that only the wanted events are shuffled for that.
+    events = batched_events(spark, data_dir, EVENT_FIELD_NAMES)
+    return reports.shipment_detail(records.shipment_archive(events), shipment_id)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +306,9 @@ def stream_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_risk_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train on earlier batches, store the model, score the held-out later batches."""
     model_path = model_path or new_work_dir(spark, "risk-model")
-    events = batched_events(spark, data_dir)
+    path = new_work_dir(spark, "risk-events")
+    batched_events(spark, data_dir, risk_model.FIELDS).write.parquet(path)
+    events = spark.read.parquet(path)
     log = read_batch_log(spark, data_dir)
     risk_model.train(events, log, model_path)
     return risk_model.score(risk_model.held_out(events, log), model_path)

@@ -19,12 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.schemas import TABLE_SCHEMAS
+from parcelflow.session import new_work_dir
 
 FOLDER_FORMATS = ("parquet", "json", "orc")
 
@@ -33,6 +35,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+@contextmanager
+def written_once(df: DataFrame, name: str):
+    """``df`` as a table in the shared working folder, for as long as the block runs.
+
+    For rows that several outputs are made from.  Unlike cached rows they
+    take no memory of the executors, and losing one costs a re-read.
+    The folder is new, and goes when the block ends.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Columns of ``df`` in the declared order and types of table ``name``.
 
