@@ -62,17 +62,38 @@ def memberships(weights: np.ndarray, text: Column) -> Column:
     return F.arrow_udf(predict, "array<double>")(text)
 
 
+def projected_rates(member: np.ndarray, steps: list[tuple[np.ndarray, float]], least_rate: float) -> np.ndarray:
+    """The rates of documents after some steps, each given by a pull per domain and a momentum.
+
+    A step moves every rate along the gradient and back to at least ``least_rate``.
+    """
+    ahead = rates = np.full(len(member), max(1.0, least_rate))
+    for pull, momentum in steps:
+        moved = np.maximum(ahead + member @ pull, least_rate)
+        ahead, rates = np.maximum(moved + momentum * (moved - rates), least_rate), moved
+    return ahead
+
+
+def _rate(steps: list[tuple[np.ndarray, float]], least_rate: float, domains: int) -> Column:
+    def rates(member: pa.Array) -> pa.Array:
+        return pa.array(projected_rates(member.flatten().to_numpy(zero_copy_only=False).reshape(-1, domains), steps, least_rate))
+    return F.arrow_udf(rates, "double")("member")
+
+
 def fit_rates(measured: DataFrame, weights: list[float], least_rate: float = 0.0, total: float | None = None,
-              steps: int = 60, tolerance: float = 1e-4, least_share: float = 1e-3) -> tuple[Column, np.ndarray, np.ndarray]:
+              steps: int = 150, tolerance: float = 1e-4, least_share: float = 1e-3) -> tuple[Column, np.ndarray, np.ndarray]:
     """Document rates whose expected domain token totals match ``weights``: (rate, totals, targets).
 
-    ``measured`` has the columns ``tokens`` and ``member``.  Of all rates that
-    meet the targets, those nearest to 1 are sought.  They have the form 1 + (one number per
-    domain, weighted by ``member``), but at least ``least_rate``; Newton
-    steps find the numbers.  Each step is one aggregation over all documents, and the
-    driver holds a few numbers per domain.  Without ``total``, the mix is 2% above the
-    smallest that needs no rate under ``least_rate``, or as many tokens as
-    there are if that is 0; documents of mixed domains may need a larger one, so it
+    ``measured`` has the columns ``tokens`` and ``member``, without nulls.  The rates, one per document
+    and at least ``least_rate``, minimise the squared distance of the domain totals from
+    their targets by accelerated projected-gradient steps, beginning at 1.  Distances are scaled by the
+    inverse of the domains' overlap, so that steps of length 1 suit scarce and common domains alike.
+    A document's gradient depends on its memberships and on one number per domain only.  The driver
+    keeps these numbers, and tasks replay the steps from them: no state is stored
+    that could be lost, and each step is one aggregation over all documents.
+
+    Without ``total``, the mix is 2% above the smallest that needs no rate under ``least_rate``, or as many
+    tokens as there are if that is 0; documents of mixed domains may need a larger one, so it
     grows if the targets are out of reach.
     A domain is absent, and has the target 0, if the documents that are more
     likely than not in it hold less than ``least_share`` of all tokens: its
@@ -85,58 +106,45 @@ def fit_rates(measured: DataFrame, weights: list[float], least_rate: float = 0.0
     def sums(columns: list[Column]) -> np.ndarray:
         return np.array(measured.agg(*(F.coalesce(F.sum(c), F.lit(0.0)).alias(f"s{i}") for i, c in enumerate(columns))).first(), dtype=float)
 
-    def rates(pull: np.ndarray) -> tuple[Column, Column]:
-        free = sum((m * float(x) for m, x in zip(member, pull)), F.lit(1.0))
-        return F.greatest(free, F.lit(float(least_rate))), free >= least_rate
-
-    def state(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Domain totals, how they change with ``pull``, and the squared distance of the rates from 1."""
-        rate, moves = rates(pull)
-        pairs = [(d, e) for d in domains for e in domains if d <= e]
-        found = sums([rate * tokens * m for m in member] + [F.when(moves, tokens * member[d] * member[e]) for d, e in pairs] + [tokens * (rate - 1) * (rate - 1)])
-        slope = np.zeros((len(weights), len(weights)))
-        for (d, e), x in zip(pairs, found[len(weights):]):
-            slope[d, e] = slope[e, d] = x
-        return found[:len(weights)], slope, found[-1]
-
-    present, sure = np.split(sums([tokens * m for m in member] + [F.when(m > 0.5, tokens) for m in member]), 2)
+    pairs = [(d, e) for d in domains for e in domains if d <= e]
+    found = sums([tokens * m for m in member] + [F.when(m > 0.5, tokens) for m in member] + [tokens * member[d] * member[e] for d, e in pairs])
+    present, sure = found[:len(weights)], found[len(weights):2 * len(weights)]
     wanted = np.where((sure > 0) & (sure >= least_share * present.sum()), weights, 0.0)
     if not wanted.sum():
         return F.lit(max(1.0, float(least_rate))), present * max(1.0, least_rate), wanted
     wanted = wanted / wanted.sum()
     known = np.flatnonzero(wanted)
+    overlap = np.zeros((len(weights), len(weights)))
+    for (d, e), x in zip(pairs, found[2 * len(weights):]):
+        overlap[d, e] = overlap[e, d] = x
+    overlap = overlap[np.ix_(known, known)]
+    scale = np.linalg.inv(overlap + 1e-9 * np.trace(overlap) * np.eye(len(known)))
+
     may_grow = total is None and least_rate > 0
     if total is None:
         total = 1.02 * least_rate * (present[known] / wanted[known]).max() if least_rate else present.sum()
-
-    start = pull = np.zeros(len(weights))
-    first = now, slope, distance = state(start)
-    best, tries = (np.inf, start, now, wanted * total), 0
+    taken: list[tuple[np.ndarray, float]] = []
+    best, pace, tries, last = (np.inf, 0, present, wanted * total), 1.0, 0, np.inf
     for _ in range(steps):
-        target = wanted * total
-        gap = np.where(wanted > 0, target - now, 0.0)
+        rated = measured.select("tokens", "member", _rate(taken, least_rate, len(weights)).alias("rate"))
+        now = np.array(rated.agg(*(F.sum(F.col("rate") * tokens * m) for m in member)).first(), dtype=float)
+        if may_grow and tries >= 30:
+            total, tries, pace, last = 1.25 * total, 0, 1.0, np.inf
+        gap = np.where(wanted > 0, wanted * total - now, 0.0)
         missed = np.abs(gap).max() / total
         if missed < best[0]:
-            best = missed, pull, now, target
+            best = missed, len(taken), now, wanted * total
         if missed <= tolerance:
             break
-        if may_grow and tries >= 15:
-            total, tries, pull, (now, slope, distance) = 1.25 * total, 0, start, first
-            continue
-        part = slope[np.ix_(known, known)]
-        move = np.zeros(len(weights))
-        move[known] = np.linalg.solve(part + (1e-9 * np.trace(part) + 1e-9) * np.eye(len(known)), gap[known])
-        value, size = distance / 2 + pull @ gap, 1.0
-        while True:
-            tries += 1
-            after = state(pull + size * move)
-            gain = after[2] / 2 + (pull + size * move) @ np.where(wanted > 0, target - after[0], 0.0) - value
-            if gain >= 1e-4 * size * (gap @ move) or size < 1e-3:
-                break
-            size /= 2
-        pull, (now, slope, distance) = pull + size * move, after
-    _, pull, now, target = best
-    return rates(pull)[0], now, target
+        if missed > last:  # the momentum has carried the rates too far
+            pace = 1.0
+        following = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        pull = np.zeros(len(weights))
+        pull[known] = scale @ gap[known]
+        taken.append((pull, (pace - 1) / following))
+        pace, last, tries = following, missed, tries + 1
+    _, count, now, target = best
+    return _rate(taken[:count], least_rate, len(weights)), now, target
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], domain_col: str = "lang", least_rate: float = 1.0,
