@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.llm.common import binary_parts, hint_small, row_key, saved, slices
@@ -45,15 +45,20 @@ def _windows(texts: pa.Array, min_words: int) -> pa.Array:
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The lines to delete, per document: row_key and ``spans``, an array of (first, last) line numbers.
+    """The lines to delete, per document: row_key and ``spans``, each with first and last line number and where it stands earlier.
 
     A line goes if it lies in a run of lines with at least ``min_words``
     words that also stands earlier: in a document with a smaller id, or higher up in
-    the same one.  Fingerprints that occur once rule out most runs before
-    any run is compared.  Each remaining run is compared with its first
-    occurrence only, never with all others, so a passage in a third of all
-    documents costs as many rows as it has copies.  Null ids come first.
-    Repeated rows (same id and text) count as one document.
+    the same one.  ``source_id`` and ``source_first`` name that document and line.
+
+    1. Fingerprints that occur once rule out most runs.
+    2. The positions of the others are joined with the first position of the same fingerprint
+       in the same shortest run, never with all others, so a passage in a third of all
+       documents costs as many rows as it has copies.
+    3. Each match is extended both ways, as long as the neighbouring runs match at the
+       same distance in the same earlier document.
+
+    Null ids come first.  Repeated rows (same id and text) count as one document.
     """
     windows = F.arrow_udf(lambda texts: _windows(texts, min_words), "array<struct<first:int,last:int,print_at:int,print:long,run:binary>>")
     found = saved(docs.select(F.col(id_col).alias("doc_id"), row_key(F.col(id_col), F.col(text_col)).alias("row_key"), windows(F.col(text_col)).alias("w"))
@@ -66,8 +71,20 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     runs = saved(runs, "line-runs")
     place = F.struct("doc_id", "row_key", "first")
     earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return (runs.join(earliest, "run").where(~place.eqNullSafe(F.col("earliest")))
-            .groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    matches = (runs.join(earliest, "run").where(~place.eqNullSafe(F.col("earliest")))
+               .select("row_key", "first", "last", F.col("earliest.row_key").alias("source"), F.col("earliest.doc_id").alias("source_id"),
+                       (F.col("first") - F.col("earliest.first")).alias("distance")))
+    return (extended(matches.repartition("row_key")).groupBy("row_key")
+            .agg(F.collect_list(F.struct("first", "last", "source_id", (F.col("first") - F.col("distance")).alias("source_first"))).alias("spans")))
+
+
+def extended(matches: DataFrame) -> DataFrame:
+    """Matches that touch or overlap, at one distance from the same source, as one match."""
+    along = Window.partitionBy("row_key", "source", "distance").orderBy("first", "last")
+    reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("first") <= reached + 1, 0).otherwise(1)
+    return (matches.withColumn("begins", begins).withColumn("match", F.sum("begins").over(along))
+            .groupBy("row_key", "source", "source_id", "distance", "match").agg(F.min("first").alias("first"), F.max("last").alias("last")))
 
 
 def without_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -153,6 +153,37 @@ def test_repeated_runs_of_lines_go_from_later_documents_only(spark):
     assert got == {**{i: (t, 0) for i, t in made}, 2: (own[1], 1), 4: (f"{own[3]}\n{own[4]}", 3), 8: ("", 2)}
 
 
+def test_deleted_lines_equal_brute_force(spark):
+    rng = random.Random(15)
+    lines = [" ".join(words(rng, rng.choice([0, 1, 3, 6, 12]))) for _ in range(14)]
+    texts = []
+    for i in range(60):
+        new = [rng.choice(lines) for _ in range(rng.randint(1, 12))]
+        if i % 3 and texts:  # a passage of an earlier text, in other surroundings
+            old = rng.choice(texts)
+            start = rng.randrange(len(old))
+            new[1:1] = old[start:start + 6]
+        texts.append(new)
+    first, runs = {}, []
+    for i, text in enumerate(texts):
+        for a in range(len(text)):
+            for b in range(a, len(text)):
+                if sum(len(line.split()) for line in text[a:b + 1]) >= 20:
+                    runs.append((i, a, b, first.setdefault(tuple(text[a:b + 1]), (i, a))))
+    gone = {(i, line) for i, a, b, place in runs if place != (i, a) for line in range(a, b + 1)}
+    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_runs.without_repeated_runs(table, min_words=20).collect()}
+    assert gone and got == {i: "\n".join(line for n, line in enumerate(t) if (i, n) not in gone) for i, t in enumerate(texts)}
+
+
+def test_a_match_is_extended_to_the_whole_repeated_passage(spark):
+    rng = random.Random(16)
+    passage = [" ".join(words(rng, 10)) for _ in range(30)]
+    made = [(1, "\n".join(["above", *passage])), (2, "\n".join(["other", "start", *passage, "end"]))]
+    spans = [r["spans"] for r in line_runs.repeated_runs(spark.createDataFrame(made, "doc_id long, text string")).collect()]
+    assert [[tuple(s) for s in found] for found in spans] == [[(2, 31, 1, 1)]]
+
+
 def test_shards_are_balanced_and_slots_have_no_gaps(spark):
     rng = random.Random(2)
     made = [(i, "same text again" if i % 3 == 0 else " ".join(words(rng, rng.randint(1, 60)))) for i in range(6000)] + [(None, None), (7, "x")]
