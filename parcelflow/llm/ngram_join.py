@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -16,6 +18,8 @@ from parcelflow.llm.shingles import shingle_sets
 PERCENT = 75
 #: Heads hold 48 bits of each token: fewer bytes to shuffle, and a collision only makes a set look more promising.
 HEAD_BITS = 48
+#: Sets of a key that are all compared with each other; in larger keys, sizes and components choose the partners first.
+ALL_PAIRS_UP_TO = 64
 
 
 def common_at_least(n):
@@ -106,7 +110,7 @@ def most_in_common(a: str, b: str) -> Column:
 
 
 def _side(table: DataFrame, name: str) -> DataFrame:
-    return table.select(*(F.col(c).alias(c if c == "token" else name if c == "set_id" else f"{name}_{c}") for c in table.columns))
+    return table.select(*(F.col(c).alias(c if c in ("token", "band", "central") else name if c == "set_id" else f"{name}_{c}") for c in table.columns))
 
 
 def compared(pairs: DataFrame, keys: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -118,6 +122,31 @@ def compared(pairs: DataFrame, keys: DataFrame, tokens: DataFrame) -> DataFrame:
             .select("a", "b", "a_n", "b_n", F.size(F.array_intersect("a_tokens", "b_tokens")).alias("overlap")))
 
 
+def _size_band(n: Column) -> Column:
+    """A number for all sizes within about 5%; a larger size never has a lower one."""
+    return F.floor(F.log(n.cast("double")) / math.log(1.05)).cast("int")
+
+
+def key_sides(placed: DataFrame, all_pairs_up_to: int = ALL_PAIRS_UP_TO) -> tuple[DataFrame, DataFrame]:
+    """The larger and the smaller sets of possible pairs, to be joined on token, band and central.
+
+    ``placed`` has a row per set and key, with the component (root) that most sets of the key
+    belong to as ``central_root`` and their number as ``sets``.  Keys with many sets would make all
+    pairs of them.  There, the larger set of a pair looks only for sizes that could still
+    link with it, given how many of its tokens other sets have, and two sets of the
+    central component never meet.
+    """
+    hot, central = F.col("sets") > all_pairs_up_to, F.col("root") == F.col("central_root")
+    smallest = F.ceil(F.col("n") * PERCENT / 100)
+    largest = F.least(F.col("n"), F.floor(F.col("common") * (100 + PERCENT) / PERCENT) - F.col("n"))
+    bands = F.when(~hot, F.array(F.lit(-1))).when(largest >= smallest, F.sequence(_size_band(smallest), _size_band(largest)))
+    partners = F.when(hot & ~central, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    placed_columns = [c for c in placed.columns if c not in ("sets", "central_root")]
+    larger = placed.withColumn("band", F.explode(bands)).withColumn("central", F.explode(partners))
+    smaller = placed.withColumn("band", F.when(hot, _size_band(F.col("n"))).otherwise(-1)).withColumn("central", hot & central)
+    return larger.select(*placed_columns, "band", "central"), smaller.select(*placed_columns, "band", "central")
+
+
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: row_key, doc_id, n_shingles, component_id, the smallest id that links lead to, and root.
 
@@ -160,14 +189,19 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     state = saved(keys.select("set_id").join(leader, "set_id", "left").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
                   .select("set_id", F.coalesce("root", "set_id").alias("root"), F.coalesce("leader.id", "set_id").alias("leader"), F.col("leader.overlap").alias("overlap")), "set-states")
     placed = postings.drop("typical").join(state, "set_id").withColumn("with_leader", F.least(F.coalesce("overlap", "common"), "common")).drop("overlap")
-    unfinished = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("token")
+    # Counted by component first, so that no task gets all sets of a frequent key.
+    unfinished = (placed.groupBy("token", "root").agg(F.count("*").alias("sets")).groupBy("token")
+                  .agg(F.max(F.struct("sets", "root"))["root"].alias("central_root"), F.sum("sets").alias("sets"), F.count("*").alias("roots"))
+                  .where("roots > 1").drop("roots"))
     # The long key lists join last, when only the keys that still matter are left.
-    placed = saved(placed.join(unfinished, "token", "left_semi"), "unfinished-postings").join(keys.select("set_id", "rare"), "set_id")
+    placed = saved(placed.join(unfinished, "token"), "unfinished-postings").join(keys.select("set_id", "rare"), "set_id")
     free_shuffles(docs.sparkSession)
     # A pair with several keys in common counts at the lowest of them only.
     once = F.col("token") == F.array_min(F.array_intersect("a_rare", "b_rare"))
-    across = (_side(placed, "a").join(_side(placed, "b"), "token")
-              .where((F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & may_link("a", "b", most_in_common("a", "b")) & once).select("a", "b"))
+    larger, smaller = key_sides(placed)
+    in_order = (F.col("a_n") > F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a") > F.col("b")))
+    across = (_side(larger, "a").join(_side(smaller, "b"), ["token", "band", "central"])
+              .where(in_order & (F.col("a_root") != F.col("b_root")) & may_link("a", "b", most_in_common("a", "b")) & once).select("a", "b"))
     roots = connected_components(links.unionByName(compared(across, keys, tokens).where(may_link("a", "b", F.col("overlap")))))
 
     members = rows.select("row_key", "doc_id", "n", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -6,6 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelflow.llm import chunk_dedup, line_runs, ngram_join, packing, repeats, sharding
 from parcelflow.llm.suffix_sort import repeated_starts
@@ -105,6 +106,24 @@ def test_near_duplicate_components(docs):
     assert Counter(map(tuple, got)) == Counter(zip(ids, map(len, sets), lowest))
 
 
+def test_a_frequent_key_does_not_pair_all_its_sets(spark):
+    # 2,000 sets with 80 of their 100 tokens in common, too few for a link; 2,000 linked ones; and a smaller set that may link with the first.
+    columns = "set_id long, n long, common long, root long, token long, sets long, central_root long"
+    made = [(i, 100, 80, i, 1, 2001, 0) for i in range(2000)] + [(9000, 80, 80, 9000, 1, 2001, 0)]
+    made += [(i, 100, 100, 5000, 2, 2001, 5000) for i in range(5000, 7000)] + [(9001, 99, 99, 9001, 2, 2001, 5000)]
+    larger, smaller = ngram_join.key_sides(spark.createDataFrame(made, columns))
+    pairs = larger.select("token", "band", "central", F.col("set_id").alias("a")).join(smaller, ["token", "band", "central"]).select("a", "set_id").collect()
+    assert len(pairs) < 3 * len(made)
+    assert {(i, 9000) for i in range(2000)} | {(i, 9001) for i in range(5000, 7000)} <= set(map(tuple, pairs))
+
+
+@pytest.mark.parametrize("all_pairs_up_to", [0, 3])
+def test_components_are_the_same_when_keys_count_as_frequent(docs, monkeypatch, all_pairs_up_to):
+    sides = ngram_join.key_sides
+    monkeypatch.setattr(ngram_join, "key_sides", lambda placed: sides(placed, all_pairs_up_to))
+    test_near_duplicate_components(docs)
+
+
 def test_one_document_of_each_component_stays(docs):
     kept = ngram_join.one_per_component(docs)
     ids = [r["doc_id"] for r in kept.collect()]
