@@ -2,12 +2,13 @@
 
 The merged table is keyed by the payload bytes.  Rows are spread over
 ``buckets`` folders by a hash of the payload, so a merge rewrites only the
-buckets that incoming events touch: the new events are combined with the
+buckets that incoming events change: the new events are combined with the
 stored rows of those buckets, the first copy of every payload is kept
 (earliest broker time, then partition, then offset), and the buckets are
 written as a new version.  Readers always see the latest complete version
 of each bucket, so a merge interrupted half-way changes nothing and
-merging the same events again is a no-op.
+merging the same events again is a no-op: digests and positions alone are
+compared to see what is new, and nothing is written.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelflow.operators.analytics import first_copies
+from parcelflow.operators.analytics import first_copies, first_copy_key
 from parcelflow.plans import tables as from_tables
 from parcelflow.schemas import EVENT_FIELD_NAMES, EVENT_FIELDS
 from parcelflow.session import new_work_dir
@@ -44,15 +45,27 @@ def read_merged(spark: SparkSession, root: str) -> DataFrame:
     return stored.join(F.broadcast(latest), ["bucket", "version"], "left_semi")
 
 
+def _changed_buckets(incoming: DataFrame, current: DataFrame) -> list[int]:
+    """The buckets in which some incoming payload is new or has an earlier first copy."""
+    def firsts(rows: DataFrame, name: str) -> DataFrame:
+        return (rows.select("bucket", F.unhex(F.sha2("raw_value", 256)).alias("digest"), first_copy_key().alias("first"))
+                .groupBy("bucket", "digest").agg(F.min("first").alias(name)))
+
+    found = firsts(incoming, "new").join(firsts(current, "old"), ["bucket", "digest"], "left")
+    return [r["bucket"] for r in found.where("old IS NULL OR new < old").select("bucket").distinct().collect()]
+
+
 def merge_events(spark: SparkSession, events: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert decoded events (with raw_value and kafka_timestamp) into the merged table."""
     version = int(time.time() * 1000)
     incoming = events.select(*_COLUMNS, "raw_value", "kafka_timestamp").withColumn("bucket", _bucket(buckets))
     current = read_merged(spark, root)
     if current is not None:
-        touched = incoming.select("bucket").distinct()
-        incoming = incoming.unionByName(
-            current.join(F.broadcast(touched), "bucket", "left_semi")
+        changed = _changed_buckets(incoming, current)
+        if not changed:
+            return
+        incoming = incoming.where(F.col("bucket").isin(changed)).unionByName(
+            current.where(F.col("bucket").isin(changed))
             .select(*_COLUMNS, "raw_value", "kafka_timestamp", "bucket"))
     merged = (first_copies(incoming.drop("bucket"))
               .withColumn("bucket", _bucket(buckets)).withColumn("version", F.lit(version)))

@@ -24,3 +24,15 @@ def test_merge_keeps_first_copy_and_is_idempotent(spark, sf001, workdir):
         if r["value"] not in first or rank < first[r["value"]]:
             first[r["value"]] = rank
     assert once == {(p, o) for _, p, o in first.values()}
+
+
+def test_merging_known_events_writes_nothing(spark, sf001, workdir):
+    events = decode.events(read_messages(spark, sf001))
+    merge_events(spark, events.where("offset % 2 = 0"), workdir, buckets=4)
+    merge_events(spark, events, workdir, buckets=4)
+    files = set(spark.read.parquet(f"{workdir}/data").inputFiles())
+    merge_events(spark, events, workdir, buckets=4)
+    assert set(spark.read.parquet(f"{workdir}/data").inputFiles()) == files
+    merge_events(spark, events, f"{workdir}/at-once", buckets=4)
+    places = lambda root: sorted((r["partition"], r["offset"]) for r in merged_table(spark, root).collect())
+    assert places(workdir) == places(f"{workdir}/at-once")
