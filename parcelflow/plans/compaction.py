@@ -14,7 +14,7 @@ import uuid
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,8 @@ from parcelflow.schemas import TABLE_SCHEMAS
 from parcelflow.session import new_work_dir
 from parcelflow.sources.stores import read_stored, table_path
 
-ROWS_PER_FILE = 2_000_000
+# One task sorts the rows of a file, so this also bounds its memory.
+ROWS_PER_FILE = 250_000
 _MANIFEST = "turn int, copy string, batch_id long, file string"
 
 
@@ -75,13 +76,16 @@ def compact_archive(spark: SparkSession, root: str, rows_per_file: int = ROWS_PE
     rows = read_archive(spark, root).withColumn("archive_date", F.to_date("inserted_at"))
     days = rows.groupBy("archive_date").agg(F.count_distinct("batch_id").alias("batches"), F.count("*").alias("n"))
     days = days.select(F.col("archive_date").alias("day"), F.least("batches", F.ceil(F.col("n") / rows_per_file)).alias("parts"))
-    parted = (rows.join(F.broadcast(days), F.col("archive_date").eqNullSafe(F.col("day")))  # one row per day
-              .withColumn("part", F.col("batch_id") % F.col("parts")))
+    # One row per day; the files of all days are numbered through, so that no task gets two by chance.
+    days = days.withColumn("first_part", F.sum("parts").over(Window.orderBy("day")) - F.col("parts"))
+    parted = (rows.join(F.broadcast(days), F.col("archive_date").eqNullSafe(F.col("day")))
+              .withColumn("part", F.col("first_part") + F.pmod("batch_id", "parts")))
     copy = uuid.uuid4().hex
     target = f"{table_path(root, 'archive_copies')}/{copy}"
     tasks = max(1, int(days.agg(F.sum("parts")).first()[0] or 1))
-    (parted.repartition(min(tasks, 10_000), "archive_date", "part").sortWithinPartitions("archive_date", "part", "batch_id", "partition", "offset")
-     .drop("day", "parts", "part").write.partitionBy("archive_date").parquet(target))
+    tasks = min(tasks, 10_000)
+    (parted.repartitionById(tasks, F.pmod("part", F.lit(tasks)).cast("int")).sortWithinPartitions("archive_date", "part", "batch_id", "partition", "offset")
+     .drop("day", "parts", "first_part", "part").write.partitionBy("archive_date").parquet(target))
     turn = (_manifest(spark, root).agg(F.max("turn")).first()[0] or 0) + 1
     (files.select(F.lit(turn).alias("turn"), F.lit(copy).alias("copy"), "batch_id", "file").coalesce(1)
      .write.parquet(f"{table_path(root, 'archive_manifests')}/{copy}"))

@@ -78,3 +78,10 @@ def test_a_compacted_archive_holds_every_row_and_takes_rewrites(spark, workdir):
         assert got == {f"{'b' if b in (2, 6) else 'a'}-{b}-{i}" for b in range(7) for i in range(3)}
         assert compaction.read_archive(spark, workdir).count() == 21
         compaction.compact_archive(spark, workdir, rows_per_file=2)
+
+
+def test_every_file_of_a_compacted_archive_has_a_task_of_its_own(spark, workdir):
+    write_batches(archived(spark, range(12), "a"), workdir, "shipments")
+    files = {r["file"] for r in compaction.compact_archive(spark, workdir, rows_per_file=3).select("file").distinct().collect()}
+    tasks = {path.rsplit("/", 1)[1].split("-")[1] for path in files}
+    assert len(files) == len(tasks) == 12
