@@ -12,7 +12,7 @@ from parcelflow.plans import outputs
 from parcelflow.plans import tables as jobs
 from parcelflow.plans.backfill import run_backfill
 from parcelflow.plans.ingest import run_ingest
-from parcelflow.schemas import ENVELOPE_SCHEMA
+from parcelflow.schemas import BATCH_LOG_SCHEMA, ENVELOPE_SCHEMA
 from parcelflow.sources.csv_files import write_order_item_csv
 from parcelflow.sources.stores import read_stored
 from parcelflow.sources.tables import read_batch_log, read_messages, read_order_items
@@ -99,6 +99,24 @@ def test_watermarked_hours_drop_late_events(spark, workdir):
     assert got == want
 
 
+def test_the_watermark_moves_with_every_logged_batch_of_a_micro_batch(spark, workdir):
+    at = lambda hour, minute=0: dt.datetime(2025, 3, 3, hour, minute)
+    # Made-up event times; offsets 0-1 and 2-3 are logged batches, the rest came later, in two micro-batches.
+    files = [[at(10), at(13, 10), at(10, 50), at(16)], [at(13, 50), at(20)], [at(14, 5), at(13, 55)]]
+    offset = 0
+    for i, times in enumerate(files):
+        rows = [_made_up_message(offset + j, t) for j, t in enumerate(times)]
+        offset += len(times)
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{workdir}/topic/seg-{i:04d}")
+    log = spark.createDataFrame([(b, "shipments", 0, 2 * b, 2 * b + 2, at(10), None) for b in (0, 1)], BATCH_LOG_SCHEMA)
+    stream = read_topic_stream(spark, f"{workdir}/topic/*/", max_files_per_trigger=1)
+    fanout.run_to_end(stateful.start_hourly_watermarked(spark, stream, f"{workdir}/out", f"{workdir}/ck", trigger=NOW, batch_log=log))
+    got = {r["hour_start"]: (r["shipment_count"], r["dropped_late"])
+           for r in stateful.hourly_watermarked_result(spark, f"{workdir}/out").collect()}
+    # Marks: none, 11:10, and 14:00 for all later messages, although 20:00 is among them.
+    assert got == {at(10): (1, 1), at(13): (1, 2), at(14): (1, 0), at(16): (1, 0), at(20): (1, 0)}
+
+
 def test_file_stream_equals_batch_ingest_and_restart_reads_nothing_twice(spark, sf0001, workdir):
     items = read_order_items(spark, sf0001)
     write_order_item_csv(items, f"{workdir}/drop", files=3)
