@@ -17,7 +17,7 @@ from parcelflow.sources.csv_files import write_order_item_csv
 from parcelflow.sources.stores import read_stored
 from parcelflow.sources.tables import read_batch_log, read_messages, read_order_items
 from parcelflow.sources.topic import read_topic_stream
-from parcelflow.streaming import fanout, file_ingest, stateful
+from parcelflow.streaming import fanout, file_ingest, rate_cap, stateful
 from tests.compare import rows_equal
 
 NOW = {"availableNow": True}
@@ -117,6 +117,15 @@ def test_the_watermark_moves_with_every_logged_batch_of_a_micro_batch(spark, wor
     assert got == {at(10): (1, 1), at(13): (1, 2), at(14): (1, 0), at(16): (1, 0), at(20): (1, 0)}
 
 
+def test_a_capped_batch_is_counted_in_one_job(spark, sf0001, workdir):
+    read_messages(spark, sf0001).repartition(3).write.parquet(f"{workdir}/topic/seg-0")
+    stream = read_topic_stream(spark, f"{workdir}/topic/*/", max_files_per_trigger=1)
+    query = rate_cap.start_batch_sizes(spark, stream, f"{workdir}/sizes", f"{workdir}/ck", NOW)
+    fanout.run_to_end(query)
+    assert rate_cap.batch_sizes(spark, f"{workdir}/sizes").count() == 3
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 3
+
+
 def test_file_stream_equals_batch_ingest_and_restart_reads_nothing_twice(spark, sf0001, workdir):
     items = read_order_items(spark, sf0001)
     write_order_item_csv(items, f"{workdir}/drop", files=3)
