@@ -57,11 +57,11 @@ def run_export(spark: SparkSession, order_items: DataFrame, root: str, documents
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Publish an export, stream the topic into a document store and a relational one, and return the account of its orders.
 
-    By default both stores are folders below ``root``.  Running the job again
+    By default both stores are folders below ``root``, the documents as compressed JSON.  Running the job again
     goes on where it stopped: nothing is published twice, the stream resumes
     from its checkpoint, and a batch written again replaces itself.
     """
-    documents = documents or Target("json", f"{root}/documents", tables=tuple(DOCUMENT_COLLECTIONS))
+    documents = documents or Target("json", f"{root}/documents", {"compression": "gzip"}, tables=tuple(DOCUMENT_COLLECTIONS))
     relational = relational or Target("parquet", f"{root}/relational", tables=tuple(RELATIONAL_TABLES))
     publish_once(spark, order_items, f"{root}/topic", f"{root}/published")
     stream = read_topic_stream(spark, f"{root}/topic", max_files_per_trigger=max_files_per_trigger)

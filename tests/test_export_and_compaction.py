@@ -29,6 +29,7 @@ def test_every_order_is_accounted_for_after_a_stop_and_a_rerun(spark, sf0001, wo
         assert (got["archived_items"], got["late_items"]) == (r["n"], r["late"]) and got["total_sales"] == pytest.approx(r["sales"])
     assert _same(export_path.run_export(spark, items, workdir), first)
     assert read_envelopes(spark, f"{workdir}/topic").count() == sum(r["n"] for r in want)
+    assert all(path.endswith(".gz") for path in read_stored(spark, f"{workdir}/documents", "shipments", "json").inputFiles())
     assert read_stored(spark, f"{workdir}/relational", "shipment_stats").agg(F.sum("total_shipments")).first()[0] == sum(r["n"] for r in want)
 
 
