@@ -78,3 +78,16 @@ def test_table_contract_stores_accepted_rows_too(spark, sf0001, workdir):
     refused = table_contract(spark, sf0001, workdir)
     assert _same(refused, jobs.table_contract(spark, sf0001))
     assert _same(read_stored(spark, workdir, "category_analytics"), jobs.category_analytics(spark, sf0001))
+
+
+def test_a_table_of_many_batches_is_listed_in_few_tasks(spark, workdir):
+    write_batches(spark.range(40).selectExpr("id AS batch_id", "1L AS total_shipments"), workdir, "shipment_stats")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "")
+    try:
+        assert read_stored(spark, workdir, "shipment_stats").count() == 40
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(i) for i in context.statusTracker().getJobIdsForGroup("listing")]
+    stages = [context.statusTracker().getStageInfo(s) for job in jobs for s in job.stageIds]
+    assert max(s.numTasks for s in stages if s) <= 8
